@@ -19,6 +19,7 @@ from collections.abc import Sequence
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegerType
 
 from regiostat.schemas import VINTAGE
 
@@ -236,7 +237,7 @@ def assign_profiles(facts: DataFrame, group_cols: Sequence[str], id_col: str = "
         positions = _small_table(spark, position_rows, "_key long, _i int, _pos int")
         assigned = assigned.join(positions, ["_key", "_i"]).select(*g, id_col, "_pos")
     else:
-        assigned = spark.createDataFrame([], facts.select(*g, id_col).schema.add("_pos", "int"))
+        assigned = spark.createDataFrame([], facts.select(*g, id_col).schema.add("_pos", IntegerType()))
     valid_n = _small_table(spark, [(int(k_), int(n)) for k_, n in counts.items()],
                            "_key long, _nvalid long")
     out = (facts.join(assigned, [*g, id_col], "left")

@@ -281,7 +281,7 @@ POPULATION_VS_GDP_SQL = _with(*IND_BASE) + (
     "SELECT population_year, gdp_year, state_id, state_code, region_name, "
     "round_even(10 * (population / 1000000.0), 0) / 10 AS population_millions, "
     "round_even(gdp_thousands / 1000.0, 0) AS gdp_millions FROM ind")
-APPROX_DISTINCT_PLACES_BY_REGION_SQL = _with(*IND_BASE) + (
+DISTINCT_PLACES_BY_REGION_SQL = _with(*IND_BASE) + (
     "SELECT population_year, gdp_year, region_id, region_name, "
     "CAST(count(DISTINCT state_id) AS BIGINT) AS places_approx FROM ind GROUP BY ALL")
 
@@ -344,7 +344,6 @@ FROM (SELECT *, row_number() OVER (PARTITION BY run_id, dataset, requested_year,
 
 READ_FACT_STORE_SQL = "SELECT * FROM fact_store"
 
-MIGRATE_FACT_SCHEMA_SQL = "SELECT * FROM fact_store"
 
 ORACLES = {
     "parse_locale_numbers": PARSE_LOCALE_NUMBERS_SQL,
@@ -377,7 +376,6 @@ ORACLES = {
     "place_gdp": PLACE_GDP_SQL,
     "place_per_capita": PLACE_PER_CAPITA_SQL,
     "population_vs_gdp": POPULATION_VS_GDP_SQL,
-    "approx_distinct_places_by_region": APPROX_DISTINCT_PLACES_BY_REGION_SQL,
     "facts_known_places": FACTS_KNOWN_PLACES_SQL,
     "fact_surrogate_keys": FACT_SURROGATE_KEYS_SQL,
     "indicators_notebook": INDICATORS_NOTEBOOK_SQL,
