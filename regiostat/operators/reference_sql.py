@@ -345,7 +345,15 @@ FROM (SELECT *, row_number() OVER (PARTITION BY run_id, dataset, requested_year,
 READ_FACT_STORE_SQL = "SELECT * FROM fact_store"
 
 
+STREAM_HOURLY_INTAKE_SQL = """
+SELECT date_trunc('hour', fetched_at) AS window_start, CAST(count(*) AS BIGINT) AS landed_rows,
+       CAST(count(*) FILTER (WHERE landed_at > fetched_at + INTERVAL 2 HOUR) AS BIGINT) AS late_rows
+FROM (SELECT DISTINCT * FROM measure_rows) GROUP BY 1
+"""
+
 ORACLES = {
+    "stream_hourly_intake": STREAM_HOURLY_INTAKE_SQL,
+    "stream_measure_intake": LATEST_FACTS_SQL,
     "parse_locale_numbers": PARSE_LOCALE_NUMBERS_SQL,
     "clean_measure": CLEAN_MEASURE_SQL,
     "clean_measure_strict": CLEAN_MEASURE_STRICT_SQL,

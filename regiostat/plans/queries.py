@@ -348,6 +348,31 @@ def run_warehouse_end_to_end_query(spark: SparkSession, base_dir: str,
                                     scratch_path(spark, "warehouse-out"), loaded_at)
 
 
+# ----------------------------------------------------------------- streaming
+
+def _stream_source(base_dir: str, name: str) -> str:
+    """A glob matching the table's file(s), so the file stream source lists them under their folder."""
+    return f"{base_dir.rstrip('/')}/{name}.parque[t]"
+
+
+def stream_hourly_intake(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly intake counts over the measure feed read as a stream until it is consumed."""
+    from regiostat.streaming.intake import hourly_result, start_hourly_intake
+    out = scratch_path(spark, "hourly")
+    query = start_hourly_intake(spark, _stream_source(base_dir, "measure_rows"), out, f"{out}/_checkpoint")
+    query.awaitTermination()
+    return hourly_result(spark, out)
+
+
+def stream_measure_intake(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Current facts kept up to date by a stream over the measure feed, after it is consumed."""
+    from regiostat.streaming.intake import CurrentFactsStream
+    out = scratch_path(spark, "intake")
+    job = CurrentFactsStream(spark, _inputs(spark, base_dir).fetch_runs, out)
+    job.start(_stream_source(base_dir, "measure_rows"), f"{out}/_checkpoint").awaitTermination()
+    return job.result()
+
+
 # --------------------------------------------------------------------- adhoc
 
 DEFAULT_ADHOC_SQL = """
