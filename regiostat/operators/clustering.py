@@ -84,6 +84,8 @@ def _centre_table(spark: SparkSession, centres: dict[int, list], k: int) -> Data
     rows = []
     for key, per_start in centres.items():
         for s, cs in enumerate(per_start):
+            if not cs:
+                continue
             flat: list = []
             for i in range(k):
                 flat += [float(x) for x in cs[i]] if i < len(cs) else [None] * DIMS
@@ -165,36 +167,45 @@ def kmeans_best_of_starts(points: DataFrame, ks: dict[int, int], starts: int = D
     """Best-of-``starts`` k-means per group key; returns ``{key: [centres]}``.
 
     ``points`` has columns ``_key`` (long), ``_id`` (long) and the z-scores
-    ``_z0``..``_z2``; ``ks`` gives k per key. A start is preferred when all its
-    k clusters are non-empty, then by lower cost. Rounds stop when no centre
-    of any group and start moves.
+    ``_z0``..``_z2``; ``ks`` gives k per key. A (group, start) pair leaves the
+    rounds once none of its centres moves, so later rounds only carry the
+    rows of pairs still converging. A start is preferred when all its k
+    clusters are non-empty, then by lower cost.
     """
     k = max(ks.values())
     centres = _seed_centres(points, ks, starts, seed)
-    stats: list = []
+    active = {(key, s) for key in centres for s in range(starts)}
+    stats: dict = {}
     for _ in range(max_rounds):
-        stats = _lloyd_round(points, centres, starts, k)
-        moved = False
-        new = {key: [[list(c) for c in cs] for cs in v] for key, v in centres.items()}
-        for r in stats:
-            old = centres[r["_key"]][r["_s"]][r["_i"]]
-            mean = [r[f"s{j}"] / r["n"] for j in range(DIMS)]
-            if any(abs(a - b) > 1e-12 * max(1.0, abs(b)) for a, b in zip(mean, old)):
-                moved = True
-            new[r["_key"]][r["_s"]][r["_i"]] = mean
-        if not moved:
+        if not active:
             break
-        centres = new
-    cost: dict = {}
-    filled: dict = {}
-    for r in stats:
-        key = (r["_key"], r["_s"])
-        cost[key] = cost.get(key, 0.0) + r["cost"]
-        filled[key] = filled.get(key, 0) + 1
+        subset = {}
+        for key, s in active:
+            subset.setdefault(key, [[] for _ in range(starts)])[s] = centres[key][s]
+        rows = _lloyd_round(points, subset, starts, k)
+        by_pair: dict = {}
+        for r in rows:
+            by_pair.setdefault((r["_key"], r["_s"]), []).append(r)
+        for pair in list(active):
+            pair_rows = by_pair.get(pair, [])
+            stats[pair] = pair_rows
+            key, s = pair
+            moved = False
+            new = [list(c) for c in centres[key][s]]
+            for r in pair_rows:
+                mean = [r[f"s{j}"] / r["n"] for j in range(DIMS)]
+                old = new[r["_i"]]
+                if any(abs(x - y) > 1e-12 * max(1.0, abs(y)) for x, y in zip(mean, old)):
+                    moved = True
+                new[r["_i"]] = mean
+            centres[key][s] = new
+            if not moved:
+                active.discard(pair)
     best = {}
     for key in centres:
         def order(s: int, key=key):
-            return (-filled.get((key, s), 0), cost.get((key, s), float("inf")), s)
+            pair_rows = stats.get((key, s), [])
+            return (-len(pair_rows), sum(r["cost"] for r in pair_rows) if pair_rows else float("inf"), s)
         best[key] = [centres[key][min(range(starts), key=order)]]
     return best
 

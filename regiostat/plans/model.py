@@ -67,7 +67,8 @@ class FileModel:
     # ----------------------------------------------------------------- facts
     @cached_property
     def latest_facts(self) -> DataFrame:
-        return facts.latest_facts(self.measure_rows, self.fetch_runs)
+        """Current facts; persisted because ranking, profiles and reports all read them."""
+        return self._keep(facts.latest_facts(self.measure_rows, self.fetch_runs))
 
     @cached_property
     def ranked(self) -> DataFrame:
