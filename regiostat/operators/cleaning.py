@@ -45,7 +45,8 @@ def _measure_input(measure_rows: DataFrame, fetch_runs: DataFrame) -> DataFrame:
     return distinct_rows(measure_rows, "row_id").join(ok_runs(fetch_runs), "run_id")
 
 
-def _parsed_measure(rows: DataFrame, trim_names: bool) -> DataFrame:
+def parsed_measure(rows: DataFrame, trim_names: bool) -> DataFrame:
+    """Measure rows with the parsed place id, name and value (NULL where unreadable)."""
     name = strip_ws(F.col("d1n")) if trim_names else F.col("d1n")
     return rows.select(
         "*",
@@ -61,7 +62,7 @@ MEASURE_COLUMNS = ("row_id", "run_id", "dataset", "pos", "state_id", "state_name
 def clean_measure_tagged(measure_rows: DataFrame, fetch_runs: DataFrame,
                          trim_names: bool = True) -> DataFrame:
     """Valid measure rows of successful runs, with the run's start time and vintage."""
-    parsed = _parsed_measure(_measure_input(measure_rows, fetch_runs), trim_names)
+    parsed = parsed_measure(_measure_input(measure_rows, fetch_runs), trim_names)
     return (parsed.where(F.col("state_id").isNotNull() & F.col("value").isNotNull())
             .select(*MEASURE_COLUMNS, *RUN_TAGS))
 
@@ -81,7 +82,7 @@ def measure_rejects(measure_rows: DataFrame, fetch_runs: DataFrame) -> DataFrame
     ``bad_place`` when the code is not a place id (headers and NULL codes
     included), else ``bad_value`` when the value is not a number.
     """
-    parsed = _parsed_measure(_measure_input(measure_rows, fetch_runs), trim_names=False)
+    parsed = parsed_measure(_measure_input(measure_rows, fetch_runs), trim_names=False)
     reason = (F.when(F.col("state_id").isNull(), F.lit("bad_place"))
               .when(F.col("value").isNull(), F.lit("bad_value")))
     return (parsed.withColumn("reason", reason)
@@ -91,7 +92,7 @@ def measure_rejects(measure_rows: DataFrame, fetch_runs: DataFrame) -> DataFrame
 
 def measure_counts_by_run(measure_rows: DataFrame) -> DataFrame:
     """Per run, the distinct rows that lenient cleaning keeps for each measure, whatever the status."""
-    parsed = _parsed_measure(distinct_rows(measure_rows, "row_id"), trim_names=False)
+    parsed = parsed_measure(distinct_rows(measure_rows, "row_id"), trim_names=False)
     valid = F.col("state_id").isNotNull() & F.col("value").isNotNull()
     return parsed.groupBy("run_id").agg(
         F.count_if(valid & (F.col("dataset") == "population")).alias("population_rows"),

@@ -135,7 +135,7 @@ SELECT state_id, population_year, gdp_year,
        CASE WHEN s1 = 0 THEN 0.0 ELSE (gdp_thousands - m1) / s1 END AS z_gdp,
        CASE WHEN s2 = 0 THEN 0.0 ELSE (gdp_per_capita - m2) / s2 END AS z_per_capita
 FROM valid JOIN stats USING (population_year, gdp_year)
-""".replace("WITH ", "WITH ", 1)
+"""
 
 MEASURE_REVISIONS_SQL = _with(*CLEAN_BASE) + """,
 yr AS (SELECT *, CASE WHEN dataset = 'population' THEN population_year ELSE gdp_year END AS year,

@@ -11,7 +11,6 @@ from functools import cached_property
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from regiostat.operators import cleaning, clustering, dimensions, facts, indicators
 from regiostat.schemas import VINTAGE
@@ -99,6 +98,3 @@ class FileModel:
         cl = self.clustered.select("state_id", *VINTAGE, "cluster", "cluster_profile")
         return self.indicators.join(cl, ["state_id", *VINTAGE], "left")
 
-
-def vintage_key(df: DataFrame) -> F.Column:
-    return F.concat_ws("_", *[F.col(c).cast("string") for c in VINTAGE])

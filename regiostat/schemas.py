@@ -96,6 +96,12 @@ PLACES = T.StructType([
     T.StructField("region_id", T.IntegerType()),
 ])
 
+VIOLATIONS = T.StructType([
+    T.StructField("table_name", T.StringType()),
+    T.StructField("rule", T.StringType()),
+    T.StructField("key", T.StringType()),
+])
+
 INPUT_TABLES = {
     "fetch_runs": FETCH_RUNS,
     "measure_rows": MEASURE_ROWS,

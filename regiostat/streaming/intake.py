@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from regiostat import schemas
 from regiostat.operators import facts
-from regiostat.operators.cleaning import RUN_TAGS, _parsed_measure, ok_runs, MEASURE_COLUMNS
+from regiostat.operators.cleaning import RUN_TAGS, parsed_measure, ok_runs, MEASURE_COLUMNS
 from regiostat.operators.profiling import is_late
 from regiostat.schemas import VINTAGE
 from regiostat.sinks.store import TableStore
@@ -77,7 +77,7 @@ PARTIAL_SCHEMA = ("run_id long, state_id long, started_at timestamp_ntz, populat
 def run_partials(batch: DataFrame, fetch_runs: DataFrame) -> DataFrame:
     """Per run and place: the last population and GDP record seen in one micro-batch."""
     rows = batch.dropDuplicates(["row_id"]).join(ok_runs(fetch_runs), "run_id")
-    parsed = _parsed_measure(rows, trim_names=True)
+    parsed = parsed_measure(rows, trim_names=True)
     valid = parsed.where(F.col("state_id").isNotNull() & F.col("value").isNotNull()) \
         .select(*MEASURE_COLUMNS, *RUN_TAGS)
     return facts.run_place_measures(valid)
