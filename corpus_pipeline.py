@@ -8,8 +8,9 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from regiostat.llm import quality_rules, simhash_duplicates
+from regiostat.llm import byte_bpe, decontamination, personal_data, quality_rules, simhash_duplicates
 from regiostat.llm.common import written
+from regiostat.llm.queries import tokenizer_file
 from regiostat.sources.tables import table_path
 
 
@@ -23,9 +24,30 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     return simhash_duplicates.keep_one_of_each_group(docs, shingle_words=4, max_bits=4)
 
 
+def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents that hold no item of the benchmark table, exact or edited."""
+    return decontamination.drop_contaminated(docs, spark.read.parquet(table_path(sf_dir, "benchmark")))
+
+
+def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """All documents, with personal data replaced by the name of its kind."""
+    return personal_data.mask_personal_data(docs)
+
+
+def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """``doc_id`` and byte-level BPE ``ids`` of each document; decoding them gives back its text."""
+    ranks = byte_bpe.read_ranks(spark, "file://" + tokenizer_file("byte_bpe_multi_50k.tiktoken"))
+    encoded = byte_bpe.encode_texts(docs, ranks)
+    return byte_bpe.decode_ids(encoded, ranks).selectExpr(
+        "doc_id", "ids", "CAST(octet_length(ids) / 4 AS BIGINT) AS n_tokens", "sha2(decoded, 256) AS text_sha256")
+
+
 STAGES = [
     ("quality rules", drop_low_quality),
     ("near duplicates", drop_near_duplicates),
+    ("benchmark leaks", drop_benchmark_leaks),
+    ("personal data", mask_personal_data),
+    ("token ids", tokenise),
 ]
 
 

@@ -9,6 +9,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from regiostat.session import scratch_path
 
@@ -29,13 +30,14 @@ def text_bytes(column: str = "text"):
     return F.coalesce(F.col(column), F.lit("")).cast("binary").alias(column)
 
 
-def pieces(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches so that one piece holds about PIECE_BYTES of ``column`` (one row at least)."""
+def pieces(batches: Iterable[pa.RecordBatch], column: str,
+           most: int = PIECE_BYTES) -> Iterator[pa.RecordBatch]:
+    """Cut Arrow batches so that one piece holds about ``most`` bytes of ``column`` (one row at least)."""
     for batch in batches:
         start, held = 0, 0
         sizes = pc.binary_length(batch.column(column)).to_pylist()
         for row, size in enumerate(sizes):
-            if held and held + (size or 0) > PIECE_BYTES:
+            if held and held + (size or 0) > most:
                 yield batch.slice(start, row - start)
                 start, held = row, 0
             held += size or 0
@@ -67,6 +69,11 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def schema_with(df: DataFrame, name: str, kind: T.DataType) -> T.StructType:
+    """The schema of ``df`` with one more column at its end."""
+    return T.StructType([*df.schema.fields, T.StructField(name, kind)])
+
+
 def free_name(df: DataFrame, wanted: str) -> str:
     """``wanted``, or that name with a number when ``df`` already has such a column."""
     taken = {c.lower() for c in df.columns}

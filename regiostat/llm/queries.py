@@ -7,7 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regiostat.llm import byte_bpe, quality_rules, simhash_duplicates
+from regiostat.llm import (byte_bpe, class_language_model, decontamination, personal_data, quality_rules,
+                           simhash_duplicates, span_dedup, token_store, url_filter)
+from regiostat.session import scratch_path
 from regiostat.sources.tables import table_path
 
 
@@ -42,3 +44,42 @@ def byte_token_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     return byte_bpe.decode_ids(encoded, ranks).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def stored_token_ids(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Write the ids of all documents to binary shards and read every document back through the index."""
+    with open(tokenizer_file("word_bpe_49k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    docs = read(spark, base_dir, "documents")
+    store = token_store.write_tokens(docs, definition, end_id=2, path=scratch_path(spark, "token-ids"))
+    stored = token_store.checksums(token_store.read_ids(token_store.locate(docs, store), store))
+    return stored.join(token_store.corpus_starts(store), "shard").select(
+        "doc_id", (F.col("before") + F.col("offset")).alias("start"), "n_tokens", "ids_crc32")
+
+
+def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Find every document that holds a benchmark item, exact or edited."""
+    return decontamination.find_benchmark_items(read(spark, base_dir, "documents"), read(spark, base_dir, "benchmark"))
+
+
+def repeated_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Remove sentences that belong to a passage which an earlier document holds."""
+    return span_dedup.remove_repeated_spans(read(spark, base_dir, "documents"))
+
+
+URL_RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
+
+
+def page_url_verdicts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Allow or block every page by the rules for its address, else by the classifier."""
+    return url_filter.judge_urls(read(spark, base_dir, "pages"), URL_RULES, url_filter.labelled_urls(spark))
+
+
+def class_language_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Score every document under a class-based language model of the corpus."""
+    return class_language_model.score_texts(read(spark, base_dir, "documents"))
+
+
+def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Find the personal data in every document."""
+    return personal_data.find_personal_data(read(spark, base_dir, "documents"))
