@@ -31,7 +31,7 @@ def connected_components(links: DataFrame) -> DataFrame:
     def ordered(df):
         return df.where("a > b").select("a", "b").distinct()
 
-    stars = written(ordered(both_ways(links.select("a", "b"))), "links")
+    stars = written(ordered(both_ways(written(links.select("a", "b"), "links"))), "links")
     state = None
     while True:
         large = (hand_over(both_ways(stars)).where("b > a")
