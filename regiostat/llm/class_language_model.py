@@ -10,7 +10,7 @@ their bigram counts over the whole corpus. Then every other word, however many
 there are, takes the class that suits its neighbours best; that runs as a Spark
 job and no task holds the vocabulary.
 
-Texts are first written as blocks: the distinct words of some ten megabytes of
+Texts are first written as blocks: the distinct words of some twenty megabytes of
 text, and the texts as numbers of these words. Later steps look a word up once
 for each block instead of once for each time it stands in a text.
 """
@@ -30,7 +30,7 @@ from regiostat.llm.common import lower_words, pieces, text_bytes, written
 CORE_WORDS = 1000
 CLASSES = 24
 SWEEPS = 20
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 24 << 20
 END = b""  # the end of a text counts as a word; no other word is empty
 END_CLASS, UNKNOWN = 0, CLASSES + 1
 STATES = CLASSES + 2
