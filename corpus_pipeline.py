@@ -37,8 +37,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def tokenise(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id`` and byte-level BPE ``ids`` of each document; decoding them gives back its text."""
     ranks = byte_bpe.read_ranks(spark, "file://" + tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    encoded = byte_bpe.encode_texts(docs, ranks)
-    return byte_bpe.decode_ids(encoded, ranks).selectExpr(
+    return byte_bpe.encode_texts(docs, ranks, decoded=True).selectExpr(
         "doc_id", "ids", "CAST(octet_length(ids) / 4 AS BIGINT) AS n_tokens", "sha2(decoded, 256) AS text_sha256")
 
 

@@ -22,7 +22,7 @@ from regiostat.llm.common import map_texts, text_bytes
 
 # How a text is split before merging: contractions, letters, numbers, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-CACHED_CHUNKS = 400_000
+CACHED_CHUNKS = 150_000
 # Characters that regular-expression libraries disagree on whether they are white space.
 DOUBTFUL_SPACES = tuple(c.encode() for c in "\x1c\x1d\x1e\x1f\x85")
 
@@ -103,6 +103,11 @@ def _decoder(table: tuple) -> dict[int, bytes]:
     return {rank: token for token, rank in table}
 
 
+def decode(ids: bytes | None, token_of: dict[int, bytes]) -> bytes:
+    """The bytes that little-endian unsigned 32-bit ids stand for."""
+    return b"".join(map(token_of.__getitem__, np.frombuffer(ids or b"", "<u4").tolist()))
+
+
 def character_starts(ids: bytes, text: bytes, token_of: dict[int, bytes]) -> list[int]:
     """For each token, the position (in characters) of the character that its first byte belongs to."""
     lengths = [len(token_of[i]) for i in np.frombuffer(ids, "<u4").tolist()]
@@ -111,9 +116,12 @@ def character_starts(ids: bytes, text: bytes, token_of: dict[int, bytes]) -> lis
     return (np.cumsum(begins)[starts] - 1).tolist() if len(lengths) else []
 
 
-def encode_texts(docs: DataFrame, ranks: dict[bytes, int], offsets: bool = False, key: str = "doc_id") -> DataFrame:
+def encode_texts(docs: DataFrame, ranks: dict[bytes, int], offsets: bool = False, decoded: bool = False,
+                 key: str = "doc_id") -> DataFrame:
     """``key``, ``ids`` (binary, little-endian unsigned 32-bit) and, on demand, ``offsets`` of every text.
 
+    ``decoded`` adds the bytes that the ids decode to, in the same pass.
+
     Strings that look like special tokens are ordinary text. NULL and empty
     texts give no ids; repeated rows are encoded each; an empty table gives no
     rows; other columns of ``docs`` are not read.
@@ -130,12 +138,14 @@ def encode_texts(docs: DataFrame, ranks: dict[bytes, int], offsets: bool = False
             if offsets:
                 starts = [character_starts(i, t, token_of) for i, t in zip(ids, texts)]
                 columns["offsets"] = pa.array(starts, pa.list_(pa.int32()))
+            if decoded:
+                columns["decoded"] = pa.array([decode(i, token_of) for i in ids], pa.binary())
             return pa.record_batch(columns)
         return apply
 
     kind = docs.schema[key].dataType.simpleString()
     return map_texts(docs.select(key, text_bytes()), make,
-                     f"`{key}` {kind}, ids binary" + ", offsets array<int>" * offsets)
+                     f"`{key}` {kind}, ids binary" + ", offsets array<int>" * offsets + ", decoded binary" * decoded)
 
 
 def decode_ids(encoded: DataFrame, ranks: dict[bytes, int], key: str = "doc_id") -> DataFrame:
@@ -151,8 +161,7 @@ def decode_ids(encoded: DataFrame, ranks: dict[bytes, int], key: str = "doc_id")
         token_of = _decoder(table.value)
 
         def apply(batch):
-            decoded = [b"".join(map(token_of.__getitem__, np.frombuffer(i or b"", "<u4").tolist()))
-                       for i in batch.column("ids").to_pylist()]
+            decoded = [decode(i, token_of) for i in batch.column("ids").to_pylist()]
             return pa.record_batch({key: batch.column(key), "ids": batch.column("ids"),
                                     "decoded": pa.array(decoded, pa.binary())})
         return apply

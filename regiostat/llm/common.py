@@ -17,7 +17,7 @@ from regiostat.session import scratch_path
 ASCII_LOWER = bytes(range(256)).translate(
     bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz"))
 # Rows handled together inside a task; keeps memory bounded when texts are long.
-PIECE_BYTES = 8 << 20
+PIECE_BYTES = 4 << 20
 
 
 def lower_words(text: bytes) -> list[bytes]:
@@ -53,6 +53,7 @@ def map_texts(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], pa.Re
         apply = make()
         for piece in pieces(batches, column):
             yield apply(piece)
+        pa.default_memory_pool().release_unused()  # workers outlive their tasks
 
     return df.mapInArrow(run, schema)
 

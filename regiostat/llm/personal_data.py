@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from regiostat.llm.bilstm_crf import Tagger, character_codes
-from regiostat.llm.common import map_texts, text_bytes
+from regiostat.llm.common import map_texts, pieces, text_bytes
 
 KINDS = ("email", "ip", "card", "phone")
 WINDOW, STEP = 96, 48
@@ -235,7 +235,7 @@ def mask_personal_data(docs: DataFrame, tagger: Tagger | None = None) -> DataFra
     at = docs.columns.index("text")
 
     def mask(batches):
-        for batch in batches:
+        for batch in pieces(batches, "text"):
             texts = batch.column(at).to_pylist()
             spans = find_spans(shared.value, [t or "" for t in texts])
             new = [None if t is None else masked(t, s) for t, (_, s) in zip(texts, spans)]

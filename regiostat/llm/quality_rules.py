@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from regiostat.llm.common import map_texts, text_bytes
+from regiostat.llm.common import map_texts, pieces, text_bytes
 
 WHITE_SPACE = b" \t\n\v\f\r"
 CONTINUATION = bytes(range(0x80, 0xC0))
@@ -161,7 +161,7 @@ def keep_good(docs: DataFrame, rules: tuple[Rule, ...] = DEFAULT_RULES) -> DataF
     cascade = sorted(rules, key=lambda r: order.index(r.name))
 
     def keep(batches):
-        for batch in batches:
+        for batch in pieces(batches, "text"):
             good = [not any(r.rejects(t) for r in cascade)
                     for t in (TextFeatures((text or "").encode()) for text in batch.column("text").to_pylist())]
             yield batch.filter(pa.array(good, pa.bool_()))

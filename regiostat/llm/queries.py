@@ -40,8 +40,7 @@ def near_duplicate_documents(spark: SparkSession, base_dir: str) -> DataFrame:
 def byte_token_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
     """Encode every document by byte-level BPE and decode the ids again, with digests of both."""
     ranks = byte_bpe.read_ranks(spark, "file://" + tokenizer_file("byte_bpe_multi_50k.tiktoken"))
-    encoded = byte_bpe.encode_texts(read(spark, base_dir, "documents"), ranks)
-    return byte_bpe.decode_ids(encoded, ranks).select(
+    return byte_bpe.encode_texts(read(spark, base_dir, "documents"), ranks, decoded=True).select(
         "doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"))
 

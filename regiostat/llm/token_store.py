@@ -34,7 +34,7 @@ from pyspark.sql import types as T
 from regiostat.llm.common import pieces, schema_with, text_bytes
 from regiostat.llm.perfect_hash import PerfectHash, mixed
 
-CACHED_WORDS = 400_000
+CACHED_WORDS = 150_000
 KEYS_PER_BUCKET = 200_000
 BUCKET_SEED, FINGERPRINT_SEED = 1001, 1002
 PLACES = "doc_id long, part int, shard string, offset long, n_tokens long"

@@ -78,9 +78,12 @@ def ngrams(host: Column, path: Column) -> Column:
     """All character n-grams of host and path, with marks where the address begins and ends."""
     text = F.concat(F.lit("^"), host, path, F.lit("$"))
 
+    def of_size(signs: Column, n: int) -> Column:
+        starts = F.sequence(F.lit(0), F.greatest(F.size(signs) - n, F.lit(0)))
+        return F.transform(starts, lambda i: F.concat_ws("", *[F.get(signs, i + k) for k in range(n)]))
+
     def joined(signs: Column) -> Column:
-        return F.concat(*[F.transform(F.sequence(F.lit(1), F.greatest(F.size(signs) - n + 1, F.lit(1))),
-                                      lambda i, n=n: F.concat_ws("", *[F.get(signs, i + k - 1) for k in range(n)])) for n in NGRAM_SIZES])
+        return F.concat(*[of_size(signs, n) for n in NGRAM_SIZES])
 
     # The outer transform splits an address once, however many n-grams it has.
     return F.flatten(F.transform(F.array(F.split(text, "")), joined))

@@ -26,13 +26,14 @@ def test_ids_equal_the_rank_based_encoder_and_decode_back(table, ranks):
     import tiktoken
     plain = tiktoken.Encoding("plain", pat_str=byte_bpe.SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
     texts = odd_texts()
-    docs = table([*enumerate(texts), (-1, None), (0, "")])
-    rows = byte_bpe.decode_ids(byte_bpe.encode_texts(docs, ranks), ranks).collect()
-    assert len(rows) == len(texts) + 2
+    docs = table([*enumerate(texts), (-1, None)])
+    rows = byte_bpe.decode_ids(byte_bpe.encode_texts(docs, ranks), ranks).join(
+        byte_bpe.encode_texts(docs, ranks, decoded=True).selectExpr("doc_id", "decoded AS at_once"), "doc_id").collect()
+    assert len(rows) == len(texts) + 1
     for row in rows:
         text = texts[row.doc_id] if row.doc_id >= 0 else ""
         assert np.frombuffer(row.ids, "<u4").tolist() == plain.encode_ordinary(text), repr(text)
-        assert bytes(row.decoded) == text.encode()
+        assert bytes(row.decoded) == bytes(row.at_once) == text.encode()
 
 
 def test_offsets_name_the_character_of_each_token(table, ranks):
