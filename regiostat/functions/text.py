@@ -73,6 +73,7 @@ def storage_decimal(x: Column) -> Column:
     """Round a double to two places, halves away from zero, as decimal(18,2).
 
     The double goes through its shortest decimal text first, so 0.125 gives
-    0.13 the way the warehouse's NUMERIC(18,2) stores it.
+    0.13 the way the warehouse's NUMERIC(18,2) stores it. Twenty decimals hold
+    that text exactly, so it is rounded once. Values out of range give NULL.
     """
-    return x.cast("string").try_cast("decimal(38,10)").cast("decimal(18,2)")
+    return x.cast("string").try_cast("decimal(38,20)").try_cast("decimal(18,2)")

@@ -60,9 +60,14 @@ MEASURE_COLUMNS = ("row_id", "run_id", "dataset", "pos", "state_id", "state_name
 
 
 def clean_measure_tagged(measure_rows: DataFrame, fetch_runs: DataFrame,
-                         trim_names: bool = True) -> DataFrame:
-    """Valid measure rows of successful runs, with the run's start time and vintage."""
-    parsed = parsed_measure(_measure_input(measure_rows, fetch_runs), trim_names)
+                         trim_names: bool = True, copies: bool = False) -> DataFrame:
+    """Valid measure rows of successful runs, with the run's start time and vintage.
+
+    ``copies`` leaves redelivered copies in, for callers whose result they
+    cannot change; that saves a shuffle of all rows.
+    """
+    rows = measure_rows.join(ok_runs(fetch_runs), "run_id") if copies else _measure_input(measure_rows, fetch_runs)
+    parsed = parsed_measure(rows, trim_names)
     return (parsed.where(F.col("state_id").isNotNull() & F.col("value").isNotNull())
             .select(*MEASURE_COLUMNS, *RUN_TAGS))
 

@@ -63,7 +63,8 @@ def latest_from_run_measures(per_run: DataFrame) -> DataFrame:
 
 def latest_facts(measure_rows: DataFrame, fetch_runs: DataFrame) -> DataFrame:
     """Current figures per place and vintage, from the latest successful run holding both measures."""
-    return latest_from_run_measures(run_place_measures(clean_measure_tagged(measure_rows, fetch_runs)))
+    return latest_from_run_measures(run_place_measures(
+        clean_measure_tagged(measure_rows, fetch_runs, copies=True)))
 
 
 def storage_rounding(latest: DataFrame) -> DataFrame:

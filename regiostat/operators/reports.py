@@ -40,7 +40,7 @@ def region_population(indicators: DataFrame) -> DataFrame:
 def region_population_share(region_pop: DataFrame) -> DataFrame:
     """Each named region's percent of the vintage's population over named regions, one decimal."""
     total = F.sum("population").over(Window.partitionBy(*V))
-    value = F.lit(100.0) * F.col("population") / total
+    value = F.try_divide(F.lit(100.0) * F.col("population"), total)
     return region_pop.select(*V, "region_name", "population",
                              round_half_even(value, 1).alias("percent"))
 

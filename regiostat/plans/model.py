@@ -1,19 +1,20 @@
 """The file-path model of one data folder: cleaned tables, current facts, ranks and profiles.
 
 Each intermediate table is built once per model and reused by every job that
-needs it; tables that several later stages read are persisted so that the
-plan above them is not recomputed per action.
+needs it. Tables that several later stages read are written once to the shared
+checkpoint folder; each model writes its own, so no answer is older than its
+model.
 """
 
 from __future__ import annotations
 
 from functools import cached_property
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from regiostat.operators import cleaning, clustering, dimensions, facts, indicators
 from regiostat.schemas import VINTAGE
+from regiostat.session import scratch_path
 from regiostat.sources.tables import Inputs
 
 
@@ -24,18 +25,12 @@ class FileModel:
         self.spark = spark
         self.inputs = Inputs(spark, base_dir)
         self.k = k
-        self._persisted: list[DataFrame] = []
 
-    def _keep(self, df: DataFrame) -> DataFrame:
-        df = df.persist(StorageLevel.MEMORY_AND_DISK)
-        self._persisted.append(df)
-        return df
-
-    def release(self) -> None:
-        """Drop the persisted intermediate tables."""
-        for df in self._persisted:
-            df.unpersist()
-        self._persisted.clear()
+    def keep(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` once and read it from there."""
+        path = scratch_path(self.spark, name)
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     # ---------------------------------------------------------------- inputs
     @property
@@ -66,13 +61,13 @@ class FileModel:
     # ----------------------------------------------------------------- facts
     @cached_property
     def latest_facts(self) -> DataFrame:
-        """Current facts; persisted because ranking, profiles and reports all read them."""
-        return self._keep(facts.latest_facts(self.measure_rows, self.fetch_runs))
+        """Current facts, from the rows that have landed so far."""
+        return facts.latest_facts(self.measure_rows, self.fetch_runs)
 
     @cached_property
     def ranked(self) -> DataFrame:
         """latest_facts with the per-vintage dense rank; read by every later stage."""
-        return self._keep(indicators.ranked_facts(self.latest_facts))
+        return indicators.ranked_facts(self.keep(self.latest_facts, "facts"))
 
     @cached_property
     def per_capita_rank(self) -> DataFrame:
@@ -81,7 +76,8 @@ class FileModel:
     @cached_property
     def clustered(self) -> DataFrame:
         """Ranked facts with cluster and profile per vintage."""
-        return self._keep(clustering.assign_profiles(self.ranked, VINTAGE, "state_id", self.k))
+        return self.keep(clustering.assign_profiles(
+            self.keep(self.ranked, "ranked"), VINTAGE, "state_id", self.k), "clustered")
 
     @cached_property
     def cluster_places(self) -> DataFrame:

@@ -216,7 +216,7 @@ population_vs_gdp = _report("population_vs_gdp")
 def report_datasets(spark: SparkSession, base_dir: str) -> DataFrame:
     """Write the seven report datasets from one persisted indicator table; rows written per dataset and vintage."""
     m = FileModel(spark, base_dir)
-    ind = m._keep(m.indicators)
+    ind = m.keep(m.indicators, "indicators")
     return file_job.write_report_datasets(ind, scratch_path(spark, "reports"))
 
 

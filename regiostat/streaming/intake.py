@@ -3,10 +3,9 @@
 Both jobs read the measure feed as a file stream and are exactly-once by
 construction: each micro-batch writes its own partial result under its batch
 id (a replayed batch overwrites the same folder), and the result table is a
-re-aggregation of those partials. Redelivered copies are exact copies with
-the same landing time, so a de-duplication that keeps row ids only for a
-bounded landing-time window removes them without unbounded state.
-Rows are never dropped for lateness: late landing only delays a row.
+re-aggregation of those partials. Files may arrive in any order, and copies of
+a row in any batch: the hourly partials keep row ids, so a row counts once, and
+a copy cannot change the current facts. No row is dropped for lateness.
 """
 
 from __future__ import annotations
@@ -21,38 +20,30 @@ from regiostat.operators.profiling import is_late
 from regiostat.schemas import VINTAGE
 from regiostat.sinks.store import TableStore
 
-# Copies of one record carry the same landing time; keep row ids this long.
-DEDUP_WINDOW = "1 hour"
-
 
 def measure_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """The landed measure feed under ``path`` as a stream, copies removed."""
+    """The landed measure feed under ``path`` as a stream, copies included."""
     reader = spark.readStream.schema(schemas.MEASURE_ROWS)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    # Watermarks need a zoned timestamp; the copy is used for de-duplication only.
-    return (reader.parquet(path)
-            .withColumn("_landed", F.col("landed_at").cast("timestamp"))
-            .withWatermark("_landed", DEDUP_WINDOW)
-            .dropDuplicatesWithinWatermark(["row_id"])
-            .drop("_landed"))
+    return reader.parquet(path)
 
 
 # ------------------------------------------------------------ hourly intake
 
 def hourly_partials(batch: DataFrame) -> DataFrame:
-    """Per hour of fetch time: distinct rows and late rows of one micro-batch."""
-    rows = batch.dropDuplicates(["row_id"])
-    return rows.groupBy(F.date_trunc("hour", "fetched_at").alias("window_start")).agg(
-        F.count(F.lit(1)).alias("landed_rows"),
-        F.count_if(is_late(F.col("landed_at"), F.col("fetched_at"))).alias("late_rows"))
+    """The distinct rows of one micro-batch with their hour of fetch time and whether they landed late."""
+    return batch.dropDuplicates(["row_id"]).select(
+        F.date_trunc("hour", "fetched_at").alias("window_start"), "row_id",
+        is_late(F.col("landed_at"), F.col("fetched_at")).alias("late"))
 
 
 def hourly_result(spark: SparkSession, out_dir: str) -> DataFrame:
-    partial = spark.read.schema("window_start timestamp_ntz, landed_rows long, late_rows long, batch_id long") \
-        .parquet(f"{out_dir}/partials")
-    return partial.groupBy("window_start").agg(F.sum("landed_rows").alias("landed_rows"),
-                                               F.sum("late_rows").alias("late_rows"))
+    """Rows and late rows per hour of fetch time over all batches, each row counted once."""
+    partial = (spark.read.schema("window_start timestamp_ntz, row_id long, late boolean, batch_id long")
+               .parquet(f"{out_dir}/partials"))
+    return partial.dropDuplicates(["row_id"]).groupBy("window_start").agg(
+        F.count(F.lit(1)).alias("landed_rows"), F.count_if("late").alias("late_rows"))
 
 
 def start_hourly_intake(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
