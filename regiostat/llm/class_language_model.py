@@ -30,7 +30,7 @@ from regiostat.llm.common import lower_words, pieces, text_bytes, written
 CORE_WORDS = 1000
 CLASSES = 24
 SWEEPS = 20
-BLOCK_BYTES = 24 << 20
+BLOCK_BYTES = 18 << 20
 END = b""  # the end of a text counts as a word; no other word is empty
 END_CLASS, UNKNOWN = 0, CLASSES + 1
 STATES = CLASSES + 2
