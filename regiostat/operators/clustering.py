@@ -3,23 +3,24 @@
 Design for scale:
 
 * Features are z-scores per group (vintage), from one grouped aggregate.
-* All groups and all starts advance together: each Lloyd round is a single
-  aggregate over the persisted features, grouped by (group, start, cluster)
-  and combined map-side, so its shuffle carries a handful of rows per task.
-* Only centres and counts reach the driver: groups x starts x k rows. They go
-  back to the executors as a broadcast table of that bounded size.
-* Seeding is k-means++ with D^2 sampling by an exponential race on hashed
-  uniforms, which makes every draw independent of partitioning.
+* All groups and all starts advance together: each round is one vectorised
+  pass over the kept features. A task sends back only sums per group, start
+  and cluster, which a small aggregate adds up.
+* Only means, centres and counts reach the driver: groups x starts x k rows.
+* Seeding is k-means++: each place draws from a hash of its id, weighted by its
+  squared distance, so no draw depends on the partitioning.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType
+from pyspark.sql import types as T
 
 from regiostat.schemas import VINTAGE
 
@@ -29,7 +30,9 @@ DIMS = len(Z_COLUMNS)
 DEFAULT_K = 4
 DEFAULT_STARTS = 10
 DEFAULT_SEED = 42
-MAX_ROUNDS = 300
+MAX_ROUNDS = 1000
+# Squared distance under which two places count as equal; rounding alone gives less.
+SAME_PLACE = 1e-18
 
 SINGLE_PROFILE = "perfil_unico"
 NO_CLUSTER = "sem_cluster"
@@ -44,6 +47,17 @@ def _valid() -> Column:
     return F.col(FEATURES[0]).isNotNull() & F.col(FEATURES[1]).isNotNull() & F.col(FEATURES[2]).isNotNull()
 
 
+def _moments() -> list[Column]:
+    """Mean and population deviation of each feature."""
+    return [*[F.avg(c).alias(f"_m{i}") for i, c in enumerate(FEATURES)],
+            *[F.stddev_pop(c).alias(f"_s{i}") for i, c in enumerate(FEATURES)]]
+
+
+def _z_score(i: int) -> Column:
+    return (F.when(F.col(f"_s{i}") == 0, F.lit(0.0))
+            .otherwise((F.col(FEATURES[i]) - F.col(f"_m{i}")) / F.col(f"_s{i}")))
+
+
 def standardize(facts: DataFrame, group_cols: Sequence[str], keep_cols: Sequence[str]) -> DataFrame:
     """z-scores of the three features over each group's complete rows (population deviation).
 
@@ -52,13 +66,8 @@ def standardize(facts: DataFrame, group_cols: Sequence[str], keep_cols: Sequence
     """
     g = list(group_cols)
     valid = facts.where(_valid())
-    stats = valid.groupBy(*g).agg(
-        *[F.avg(c).alias(f"_m{i}") for i, c in enumerate(FEATURES)],
-        *[F.stddev_pop(c).alias(f"_s{i}") for i, c in enumerate(FEATURES)])
-    zs = [F.when(F.col(f"_s{i}") == 0, F.lit(0.0))
-          .otherwise((F.col(c) - F.col(f"_m{i}")) / F.col(f"_s{i}")).alias(z)
-          for i, (c, z) in enumerate(zip(FEATURES, Z_COLUMNS))]
-    return valid.join(stats, g).select(*keep_cols, *g, *zs)
+    stats = valid.groupBy(*g).agg(*_moments())
+    return valid.join(stats, g).select(*keep_cols, *g, *[_z_score(i).alias(z) for i, z in enumerate(Z_COLUMNS)])
 
 
 def standardize_features(latest: DataFrame) -> DataFrame:
@@ -68,146 +77,172 @@ def standardize_features(latest: DataFrame) -> DataFrame:
 
 # ------------------------------------------------------------------ k-means
 
-def _uniform(*parts: Column) -> Column:
-    """A uniform draw in (0, 1) that depends only on ``parts``."""
-    h = F.xxhash64(*parts)
-    return (F.pmod(h, F.lit(1 << 52)).cast("double") + F.lit(0.5)) / F.lit(float(1 << 52))
-
-
-def _small_table(spark: SparkSession, rows: list, schema: str) -> DataFrame:
-    """A driver-built table of at most groups x starts x k rows, safe to broadcast."""
-    return F.broadcast(spark.createDataFrame(rows, schema))
-
-
-def _centre_table(spark: SparkSession, centres: dict[int, list], k: int) -> DataFrame:
-    """(key, start, flat centres) rows; a start's missing centres are NULL."""
-    rows = []
-    for key, per_start in centres.items():
-        for s, cs in enumerate(per_start):
-            if not cs:
+def _groups(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Group key, ids and z-scores of each group's rows in each batch."""
+    for batch in batches:
+        keys = batch.column("_key").to_numpy()
+        order = np.argsort(keys, kind="stable")
+        ids = batch.column("_id").to_numpy()[order]
+        z = np.column_stack([batch.column(f"_z{j}").to_numpy() for j in range(DIMS)])[order]
+        found, first = np.unique(keys[order], return_index=True)
+        yield from zip(found.tolist(), np.split(ids, first[1:]), np.split(z, first[1:]))
+
+
+def _distances(z: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    """Squared distances, rows x starts x k; a missing centre is infinitely far."""
+    d = ((z[:, None, None, :] - centres) ** 2).sum(axis=-1)
+    return np.where(np.isnan(d), np.inf, d)
+
+
+def _uniform(ids: np.ndarray, starts: int, step: int, seed: int) -> np.ndarray:
+    """Draws in (0, 1), rows x starts, that depend only on the arguments (SplitMix64)."""
+    x = ids.astype(np.uint64)[:, None] * np.uint64(0x9E3779B97F4A7C15)
+    x = x + np.arange(1, starts + 1, dtype=np.uint64) * np.uint64((seed * 64 + step) * 2 + 1)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        x = (x ^ (x >> np.uint64(shift))) * np.uint64(factor)
+    return ((x ^ (x >> np.uint64(31))) >> np.uint64(12)) / 2.0 ** 52 + 2.0 ** -54
+
+
+def _draw_centres(centres: dict[int, np.ndarray], step: int, seed: int) -> Callable:
+    """Task that draws, per group and start, the row with the earliest weighted arrival."""
+    def draw(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        first: dict = {}
+        for key, ids, z in _groups(batches):
+            if key not in centres:
+                continue
+            weight = _distances(z, centres[key]).min(axis=2)
+            weight[np.isinf(weight)] = 1.0          # no centre yet: all rows alike
+            arrival = np.full(weight.shape, np.inf)
+            apart = weight > SAME_PLACE
+            arrival[apart] = -np.log(_uniform(ids, weight.shape[1], step, seed)[apart]) / weight[apart]
+            for start, row in enumerate(arrival.argmin(axis=0)):
+                if np.isfinite(arrival[row, start]):
+                    drawn = [float(arrival[row, start]), *z[row].tolist()]
+                    first[key, start] = min(first.get((key, start), drawn), drawn)
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([k for k, _ in first], pa.int64()), pa.array([s for _, s in first], pa.int32()),
+             pa.array(list(first.values()), pa.list_(pa.float64()))], ["_key", "_start", "drawn"])
+    return draw
+
+
+def _sum_clusters(centres: dict[int, tuple[np.ndarray, np.ndarray]]) -> Callable:
+    """Task that assigns rows to their nearest centres and sums them per group, start and cluster."""
+    def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums: dict = {}
+        farthest: dict = {}
+        for key, _, z in _groups(batches):
+            if key not in centres:
                 continue
-            flat: list = []
-            for i in range(k):
-                flat += [float(x) for x in cs[i]] if i < len(cs) else [None] * DIMS
-            rows.append((int(key), s, flat))
-    return _small_table(spark, rows, "_key long, _s int, _c array<double>")
-
-
-def _sq_dist(c: Column, i: int) -> Column:
-    """Squared distance from the row's z-scores to centre i; NULL when that centre is missing."""
-    terms = []
-    for j in range(DIMS):
-        diff = F.col(f"_z{j}") - c[i * DIMS + j]
-        terms.append(diff * diff)
-    return terms[0] + terms[1] + terms[2]
-
-
-def _nearest(c: Column, k: int) -> Column:
-    """struct(d, i) of the nearest centre; the lower index wins ties."""
-    cands = []
-    for i in range(k):
-        d = _sq_dist(c, i)
-        cands.append(F.when(d.isNotNull(), F.struct(d.alias("d"), F.lit(i).alias("i"))))
-    return F.least(*cands) if k > 1 else cands[0]
-
-
-def _per_start(points: DataFrame, starts: int) -> DataFrame:
-    """One row per point and start (generated inside the scan's stage, no shuffle)."""
-    return points.withColumn("_s", F.explode(F.sequence(F.lit(0), F.lit(starts - 1))))
-
-
-def _with_centres(points: DataFrame, centres: dict[int, list], starts: int, k: int) -> DataFrame:
-    table = _centre_table(points.sparkSession, centres, k)
-    return _per_start(points, starts).join(table, ["_key", "_s"])
-
-
-def _zvec() -> Column:
-    return F.array(*[F.col(f"_z{j}") for j in range(DIMS)])
-
-
-def _seed_centres(points: DataFrame, ks: dict[int, int], starts: int, seed: int) -> dict[int, list]:
-    """k-means++ seeding for every group and start: centres[key][start] = list of points."""
-    k = max(ks.values())
-    first_u = _uniform(F.col("_id"), F.col("_s"), F.lit(0), F.lit(seed))
-    first = (_per_start(points, starts).groupBy("_key", "_s")
-             .agg(F.min_by(_zvec(), first_u).alias("c")).collect())
-    centres: dict = {}
-    for r in first:
-        centres.setdefault(r["_key"], [[] for _ in range(starts)])[r["_s"]] = [list(r["c"])]
-    for step in range(1, k):
-        active = [key for key in centres if ks[key] > step]
-        if not active:
-            break
-        rows = _with_centres(points.where(F.col("_key").isin(active)),
-                             {key: centres[key] for key in active}, starts, k)
-        dists = [_sq_dist(F.col("_c"), i) for i in range(k)]
-        d2 = F.least(*dists) if k > 1 else dists[0]
-        u = _uniform(F.col("_id"), F.col("_s"), F.lit(step), F.lit(seed))
-        race = F.when(d2 > 0, -F.log(u) / d2)
-        picks = rows.groupBy("_key", "_s").agg(F.min_by(_zvec(), race).alias("c")).collect()
-        for r in picks:
-            if r["c"] is not None:
-                centres[r["_key"]][r["_s"]].append(list(r["c"]))
+            starts, at = centres[key]
+            d = _distances(z, at)
+            cost = d.min(axis=2)
+            cells = at.shape[0] * at.shape[1]
+            cell = (d.argmin(axis=2) + at.shape[1] * np.arange(len(starts))).ravel()
+            columns = [np.ones(cell.size), cost.ravel(), *np.repeat(z.T, len(starts), axis=1)]
+            part = np.stack([np.bincount(cell, c, cells) for c in columns], axis=1)
+            sums[key] = sums.get(key, 0) + part
+            for i, row in enumerate(cost.argmax(axis=0)):
+                far = [float(cost[row, i]), *z[row].tolist()]
+                farthest[key, i] = max(farthest.get((key, i), far), far)
+        rows = []
+        for key, table in sums.items():
+            starts, at = centres[key]
+            for cell in np.flatnonzero(table[:, 0]):
+                i, cluster = divmod(int(cell), at.shape[1])
+                rows.append((key, int(starts[i]), cluster, *table[cell].tolist(), farthest[key, i]))
+        names = ["_key", "_start", "_cluster", "n", "cost", *[f"s{j}" for j in range(DIMS)], "far"]
+        kinds = [pa.int64(), pa.int32(), pa.int32(), *[pa.float64()] * (2 + DIMS), pa.list_(pa.float64())]
+        yield pa.RecordBatch.from_arrays(
+            [pa.array([row[i] for row in rows], kind) for i, kind in enumerate(kinds)], names)
+    return add_up
+
+
+def _seed_centres(points: DataFrame, ks: dict[int, int], starts: int, seed: int) -> dict[int, np.ndarray]:
+    """k-means++ centres of every group, starts x k x features; NaN where places are too few."""
+    centres = {key: np.full((starts, k, DIMS), np.nan) for key, k in ks.items()}
+    for step in range(max(ks.values())):
+        open_groups = {key: c for key, c in centres.items() if ks[key] > step}
+        drawn = (points.mapInArrow(_draw_centres(open_groups, step, seed),
+                                   "_key long, _start int, drawn array<double>")
+                 .groupBy("_key", "_start").agg(F.min("drawn").alias("drawn")).collect())
+        for r in drawn:
+            centres[r["_key"]][r["_start"], step] = r["drawn"][1:]
     return centres
 
 
-def _lloyd_round(points: DataFrame, centres: dict[int, list], starts: int, k: int) -> list:
-    """One assignment-and-mean round for every group and start; returns per-cluster sums."""
-    rows = _with_centres(points, centres, starts, k)
-    near = rows.select("_key", "_s", *[f"_z{j}" for j in range(DIMS)],
-                       _nearest(F.col("_c"), k).alias("_n"))
-    return (near.groupBy("_key", "_s", F.col("_n.i").alias("_i"))
-            .agg(F.count(F.lit(1)).alias("n"), F.sum("_n.d").alias("cost"),
-                 *[F.sum(f"_z{j}").alias(f"s{j}") for j in range(DIMS)])
-            .collect())
-
-
 def kmeans_best_of_starts(points: DataFrame, ks: dict[int, int], starts: int = DEFAULT_STARTS,
-                          seed: int = DEFAULT_SEED, max_rounds: int = MAX_ROUNDS) -> dict[int, list]:
-    """Best-of-``starts`` k-means per group key; returns ``{key: [centres]}``.
-
-    ``points`` has columns ``_key`` (long), ``_id`` (long) and the z-scores
-    ``_z0``..``_z2``; ``ks`` gives k per key. A (group, start) pair leaves the
-    rounds once none of its centres moves, so later rounds only carry the
-    rows of pairs still converging. A start is preferred when all its k
-    clusters are non-empty, then by lower cost.
+                          seed: int = DEFAULT_SEED, max_rounds: int = MAX_ROUNDS
+                          ) -> dict[int, list[tuple[list[float], int]]]:
+    """Best-of-``starts`` k-means per group: ``{key: [(centre, rows), ...]}``.
+
+    ``points`` has columns ``_key`` and ``_id`` (long) and the z-scores
+    ``_z0``..``_z2``; ``ks`` gives k per key. A start is done when none of its
+    centres moves. An empty cluster moves to the row farthest from its centre,
+    so fewer than k clusters are left only where fewer places differ. Raises
+    ``RuntimeError`` if a start still moves after ``max_rounds``.
     """
-    k = max(ks.values())
     centres = _seed_centres(points, ks, starts, seed)
-    active = {(key, s) for key in centres for s in range(starts)}
-    stats: dict = {}
+    moving = {key: set(range(starts)) for key in ks}
+    cost = {key: np.full(starts, np.inf) for key in ks}
+    counts = {key: np.zeros((starts, k)) for key, k in ks.items()}
     for _ in range(max_rounds):
-        if not active:
-            break
-        subset = {}
-        for key, s in active:
-            subset.setdefault(key, [[] for _ in range(starts)])[s] = centres[key][s]
-        rows = _lloyd_round(points, subset, starts, k)
-        by_pair: dict = {}
-        for r in rows:
-            by_pair.setdefault((r["_key"], r["_s"]), []).append(r)
-        for pair in list(active):
-            pair_rows = by_pair.get(pair, [])
-            stats[pair] = pair_rows
-            key, s = pair
-            moved = False
-            new = [list(c) for c in centres[key][s]]
-            for r in pair_rows:
-                mean = [r[f"s{j}"] / r["n"] for j in range(DIMS)]
-                old = new[r["_i"]]
-                if any(abs(x - y) > 1e-12 * max(1.0, abs(y)) for x, y in zip(mean, old)):
-                    moved = True
-                new[r["_i"]] = mean
-            centres[key][s] = new
-            if not moved:
-                active.discard(pair)
-    best = {}
-    for key in centres:
-        def order(s: int, key=key):
-            pair_rows = stats.get((key, s), [])
-            return (-len(pair_rows), sum(r["cost"] for r in pair_rows) if pair_rows else float("inf"), s)
-        best[key] = [centres[key][min(range(starts), key=order)]]
-    return best
+        numbers = {key: np.array(sorted(left)) for key, left in moving.items() if left}
+        if not numbers:
+            return {key: [(c.tolist(), int(n)) for c, n in zip(centres[key][best], counts[key][best]) if n]
+                    for key, best in ((key, int(cost[key].argmin())) for key in ks)}
+        sums = (points.mapInArrow(
+                    _sum_clusters({key: (left, centres[key][left]) for key, left in numbers.items()}),
+                    "_key long, _start int, _cluster int, n double, cost double, "
+                    "s0 double, s1 double, s2 double, far array<double>")
+                .groupBy("_key", "_start", "_cluster")
+                .agg(*[F.sum(c).alias(c) for c in ("n", "cost", "s0", "s1", "s2")], F.max("far").alias("far"))
+                .collect())
+        by_start: dict = {}
+        for r in sums:
+            by_start.setdefault((r["_key"], r["_start"]), []).append(r)
+        for (key, start), rows in by_start.items():
+            new = centres[key][start].copy()
+            counts[key][start] = 0
+            for r in rows:
+                new[r["_cluster"]] = [r[f"s{j}"] / r["n"] for j in range(DIMS)]
+                counts[key][start, r["_cluster"]] = r["n"]
+            cost[key][start] = sum(r["cost"] for r in rows)
+            empty = np.flatnonzero(counts[key][start] == 0)
+            far = max(r["far"] for r in rows)
+            if empty.size and far[0] > SAME_PLACE:
+                new[empty[0]] = far[1:]
+            if np.allclose(new, centres[key][start], rtol=1e-12, atol=1e-12, equal_nan=True):
+                moving[key].discard(start)
+            centres[key][start] = new
+    raise RuntimeError(f"k-means centres still move after {max_rounds} rounds")
+
+
+def _nearest(k: int) -> Column:
+    """Number of the centre in ``_c`` nearest to the row's z-scores; the lower number wins ties."""
+    def to_centre(i: int) -> Column:
+        return sum((F.col(f"_z{j}") - F.get("_c", F.lit(i * DIMS + j))) ** 2 for j in range(DIMS))
+    found = [F.when(to_centre(i).isNotNull(), F.struct(to_centre(i).alias("d"), F.lit(i).alias("i")))
+             for i in range(k)]
+    return (F.least(*found) if k > 1 else found[0])["i"]
+
+
+def _positions(clusters: list[tuple[list[float], int]], k: int) -> tuple[list[float], list[int], list[int]]:
+    """Flat centres from poorest to richest, the first profile position of each, and its further ones.
+
+    Where fewer than k places differ, a cluster of equal places gives single
+    places to further profiles, so that k profiles hold a place.
+    """
+    ordered = sorted(clusters, key=lambda c: c[0][DIMS - 1])
+    missing, position = k - len(ordered), 1
+    flat, first, further = [], [], []
+    for centre, rows in ordered:
+        extra = min(missing, rows - 1)
+        missing -= extra
+        flat += centre
+        first.append(position)
+        further.append(extra)
+        position += 1 + extra
+    return flat, first, further
 
 
 def assign_profiles(facts: DataFrame, group_cols: Sequence[str], id_col: str = "state_id",
@@ -222,46 +257,42 @@ def assign_profiles(facts: DataFrame, group_cols: Sequence[str], id_col: str = "
     """
     g = list(group_cols)
     spark = facts.sparkSession
-    key = F.xxhash64(*g)
-    feats = (standardize(facts, g, [id_col, "gdp_per_capita"])
-             .select(key.alias("_key"), F.col(id_col).cast("long").alias("_id"),
-                     *[F.col(z).alias(f"_z{j}") for j, z in enumerate(Z_COLUMNS)],
-                     *g, id_col, "gdp_per_capita")
-             .persist(StorageLevel.MEMORY_AND_DISK))
-    counts = {r["_key"]: r["n"] for r in feats.groupBy("_key").agg(F.count(F.lit(1)).alias("n")).collect()}
-    ks = {key_: min(k, n) for key_, n in counts.items() if n >= 2}
+    stats = facts.where(_valid()).groupBy(*g).agg(F.count(F.lit(1)).alias("_n"), *_moments()).collect()
+    stat_fields = [*[facts.schema[c] for c in g], T.StructField("_n", T.LongType()),
+                   *[T.StructField(f"_{m}{i}", T.DoubleType()) for m in "ms" for i in range(DIMS)]]
+    ks = {key: min(k, r["_n"]) for key, r in enumerate(stats) if r["_n"] >= 2}
+    zs = [_z_score(j).alias(f"_z{j}") for j in range(DIMS)]
+    fitted = {}
     if ks:
-        kmax = max(ks.values())
-        clustered = feats.where(F.col("_key").isin(list(ks)))
-        best = kmeans_best_of_starts(clustered, ks, starts, seed)
-        assigned = (_with_centres(clustered, best, 1, kmax)
-                    .select(*g, id_col, "_key", "gdp_per_capita",
-                            _nearest(F.col("_c"), kmax)["i"].alias("_i")))
-        means = assigned.groupBy("_key", "_i").agg(F.avg("gdp_per_capita").alias("m")).collect()
-        # Profile position of each cluster: clusters ordered by mean GDP per capita.
-        ordered = sorted(means, key=lambda r: (r["_key"], r["m"] is None, r["m"], r["_i"]))
-        seen: dict = {}
-        position_rows = []
-        for r in ordered:
-            seen[r["_key"]] = seen.get(r["_key"], 0) + 1
-            position_rows.append((int(r["_key"]), int(r["_i"]), seen[r["_key"]]))
-        positions = _small_table(spark, position_rows, "_key long, _i int, _pos int")
-        assigned = assigned.join(positions, ["_key", "_i"]).select(*g, id_col, "_pos")
-    else:
-        assigned = spark.createDataFrame([], facts.select(*g, id_col).schema.add("_pos", IntegerType()))
-    valid_n = _small_table(spark, [(int(k_), int(n)) for k_, n in counts.items()],
-                           "_key long, _nvalid long")
-    out = (facts.join(assigned, [*g, id_col], "left")
-           .withColumn("_key", key).join(valid_n, "_key", "left")
-           .withColumn("_nvalid", F.coalesce(F.col("_nvalid"), F.lit(0))))
-    cluster = (F.when(F.col("_nvalid") < 2, F.lit(0))
-               .when(F.col("_pos").isNull(), F.lit(-1))
+        numbered = spark.createDataFrame([(*r, key) for key, r in enumerate(stats)],
+                                         T.StructType([*stat_fields, T.StructField("_key", T.LongType())]))
+        points = (facts.where(_valid()).join(F.broadcast(numbered), g)
+                  .select("_key", F.col(id_col).cast("long").alias("_id"), *zs)
+                  .persist(StorageLevel.MEMORY_AND_DISK))
+        clusters = kmeans_best_of_starts(points, ks, starts, seed)
+        points.unpersist()
+        fitted = {key: _positions(found, ks[key]) for key, found in clusters.items()}
+    profiles = spark.createDataFrame(
+        [(*r, *fitted.get(key, (None, None, None))) for key, r in enumerate(stats)],
+        T.StructType([*stat_fields, T.StructField("_c", T.ArrayType(T.DoubleType())),
+                      T.StructField("_first", T.ArrayType(T.IntegerType())),
+                      T.StructField("_further", T.ArrayType(T.IntegerType()))]))
+    placed = (facts.join(F.broadcast(profiles), g, "left").select("*", *zs)
+              .withColumn("_i", _nearest(k)).withColumn("_pos", F.get("_first", F.col("_i"))))
+    if any(any(further) for _, _, further in fitted.values()):
+        turn = F.row_number().over(Window.partitionBy(*g, "_i").orderBy(id_col))
+        single = (placed.where(F.get("_further", F.col("_i")) > 0)
+                  .select(*g, id_col, "_i", F.get("_further", F.col("_i")).alias("_most"))
+                  .withColumn("_turn", turn).where(F.col("_turn") < k)
+                  .where(F.col("_turn") <= F.col("_most")).select(*g, id_col, "_turn"))
+        placed = (placed.join(single, [*g, id_col], "left")
+                  .withColumn("_pos", F.col("_pos") + F.coalesce("_turn", F.lit(0))))
+    alone = F.coalesce(F.col("_n"), F.lit(0)) < 2
+    cluster = (F.when(alone, F.lit(0)).when(F.col("_pos").isNull(), F.lit(-1))
                .otherwise(F.col("_pos") - 1)).cast("int")
-    profile = (F.when(F.col("_nvalid") < 2, F.lit(SINGLE_PROFILE))
-               .when(F.col("_pos").isNull(), F.lit(NO_CLUSTER))
+    profile = (F.when(alone, F.lit(SINGLE_PROFILE)).when(F.col("_pos").isNull(), F.lit(NO_CLUSTER))
                .otherwise(profile_label(F.col("_pos"))))
-    return (out.withColumn("cluster", cluster).withColumn("cluster_profile", profile)
-            .drop("_pos", "_nvalid", "_key"))
+    return placed.select(*facts.columns, cluster.alias("cluster"), profile.alias("cluster_profile"))
 
 
 def cluster_places(ranked_latest: DataFrame, k: int = DEFAULT_K) -> DataFrame:

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from regiostat.operators import clustering, dimensions, facts, indicators, reports, cleaning
 from regiostat.operators.ranking import dense_rank_desc, line_numbers_by_rank
+from regiostat.plans.model import FileModel
 from tests import fixtures as fx
 
 
@@ -72,6 +74,55 @@ def test_three_places_give_three_profiles(spark):
     assert sorted(r.cluster for r in out.collect()) == [0, 1, 2]
 
 
+def test_equal_places_still_fill_every_profile(spark):
+    rows = [(1, i, 1000, 50.0, 50.0) for i in range(3)]
+    rows += [(2, i, 1000 * (1 + i % 2), 50.0, 50.0 / (1 + i % 2)) for i in range(9)]
+    df = spark.createDataFrame(rows, "g int, state_id long, population long, gdp_thousands double, "
+                                     "gdp_per_capita double")
+    got = clustering.assign_profiles(df, ["g"]).collect()
+    assert len(got) == 12
+    assert {r.cluster for r in got if r.g == 1} == {0, 1, 2}
+    assert {r.cluster for r in got if r.g == 2} == {0, 1, 2, 3}
+    poor, rich = ({r.cluster for r in got if r.g == 2 and r.population == p} for p in (2000, 1000))
+    assert max(poor) < min(rich)
+
+
+def test_profiles_are_settled_and_near_the_best_cost(spark, small_dir):
+    """Every place is nearest to its own profile's mean, and no single-machine start is 5 % cheaper."""
+    ranked = FileModel(spark, small_dir).ranked
+    z = clustering.standardize_features(ranked)
+    rows = (clustering.cluster_places(ranked).where("cluster >= 0")
+            .join(z, ["state_id", "population_year", "gdp_year"]).toPandas())
+    for _, part in rows.groupby(["population_year", "gdp_year"]):
+        x = part[["z_population", "z_gdp", "z_per_capita"]].to_numpy()
+        own = part["cluster"].to_numpy()
+        means = np.array([x[own == c].mean(axis=0) for c in range(4)])
+        d = ((x[:, None] - means) ** 2).sum(axis=2)
+        mine = d[np.arange(len(x)), own]
+        assert (mine <= d.min(axis=1) + 1e-9).all()
+        assert mine.sum() <= 1.05 * min(plain_kmeans_cost(x, 4, s) for s in range(10))
+
+
+def plain_kmeans_cost(x, k, seed):
+    draw = np.random.default_rng(seed)
+    centres = x[[draw.integers(len(x))]]
+    while len(centres) < k:
+        d = ((x[:, None] - centres) ** 2).sum(axis=2).min(axis=1)
+        centres = np.vstack([centres, x[draw.choice(len(x), p=d / d.sum())]])
+    while True:
+        own = ((x[:, None] - centres) ** 2).sum(axis=2).argmin(axis=1)
+        new = np.array([x[own == c].mean(axis=0) if (own == c).any() else centres[c] for c in range(k)])
+        if np.allclose(new, centres, atol=1e-12):
+            return ((x - centres[own]) ** 2).sum()
+        centres = new
+
+
+def test_running_out_of_rounds_is_an_error(spark):
+    points = spark.range(50).selectExpr("0L AS _key", "id AS _id", "sin(id) AS _z0", "cos(id) AS _z1", "id / 50 AS _z2")
+    with pytest.raises(RuntimeError, match="still move"):
+        clustering.kmeans_best_of_starts(points, {0: 4}, max_rounds=1)
+
+
 def test_zero_population_gives_null_ratio_and_no_cluster(spark):
     runs = fx.fetch_runs(spark, [(1, "ok", 0, 2024, 2023)])
     rows = [(11, "AA", 1, 0, 10000000)] + fx.GOLDEN[1:]
