@@ -34,7 +34,7 @@ from pyspark.sql import types as T
 from regiostat.llm.common import pieces, schema_with, text_bytes
 from regiostat.llm.perfect_hash import PerfectHash, mixed
 
-CACHED_WORDS = 150_000
+CACHED_WORDS = 400_000
 KEYS_PER_BUCKET = 200_000
 BUCKET_SEED, FINGERPRINT_SEED = 1001, 1002
 PLACES = "doc_id long, part int, shard string, offset long, n_tokens long"
@@ -52,10 +52,12 @@ def _tokenizer(definition: str):
 def encode_words(definition: str, texts: list[bytes], dtype: str) -> list[bytes]:
     """Ids of texts under a vocabulary that drops white space, so each word is encoded once and remembered."""
     tokenizer, known = _tokenizer(definition)
-    if len(known) > CACHED_WORDS:
-        known.clear()
     split = [t.split() for t in texts]
-    new = list(set().union(*split).difference(known))
+    needed = set().union(*split)
+    if len(known) > CACHED_WORDS:
+        for word in known.keys() - needed:
+            del known[word]
+    new = list(needed.difference(known))
     for start in range(0, len(new), 20_000):
         part = new[start:start + 20_000]
         found = tokenizer.encode_batch([w.decode() for w in part], add_special_tokens=False)
