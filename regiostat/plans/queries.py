@@ -42,13 +42,22 @@ def parse_locale_numbers(spark: SparkSession, base_dir: str) -> DataFrame:
     return rows.select("row_id", "v", parse_locale_number(F.col("v")).alias("value"))
 
 
+def _written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to a new table in the shared folder and read back."""
+    path = scratch_path(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def clean_measure(spark: SparkSession, base_dir: str) -> DataFrame:
     i = _inputs(spark, base_dir)
     return cleaning.clean_measure(i.measure_rows, i.fetch_runs)
 
 
 def clean_measure_strict(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Strictly cleaned measure records; runs that fail are reported in a table of their own."""
     i = _inputs(spark, base_dir)
+    _written(cleaning.measure_strict_failures(i.measure_rows, i.fetch_runs), "failed-measure-runs")
     return cleaning.clean_measure_strict(i.measure_rows, i.fetch_runs)
 
 
@@ -66,8 +75,11 @@ def clean_regions(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def clean_regions_strict(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Strictly cleaned region lists; runs that fail are reported in a table of their own."""
     i = _inputs(spark, base_dir)
-    return cleaning.clean_regions_strict(i.region_feed, i.fetch_runs)
+    rows, failures = cleaning.clean_regions_strict_with_failures(i.region_feed, i.fetch_runs)
+    _written(failures, "failed-region-runs")
+    return rows
 
 
 def clean_places(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -76,8 +88,11 @@ def clean_places(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def clean_places_strict(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Strictly cleaned place lists; runs that fail are reported in a table of their own."""
     i = _inputs(spark, base_dir)
-    return cleaning.clean_places_strict(i.place_feed, i.fetch_runs)
+    rows, failures = cleaning.clean_places_strict_with_failures(i.place_feed, i.fetch_runs)
+    _written(failures, "failed-place-runs")
+    return rows
 
 
 def run_guards(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -239,7 +254,10 @@ def api_payload_source(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def json_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    return payloads.json_records(_inputs(spark, base_dir).api_payloads)
+    """Records of the archived responses; bodies that are not valid JSON are reported in a table of their own."""
+    responses = _inputs(spark, base_dir).api_payloads
+    _written(payloads.unreadable_bodies(responses), "unreadable-bodies")
+    return payloads.json_records(responses)
 
 
 def payload_records(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -316,7 +334,8 @@ def constraint_violations(spark: SparkSession, base_dir: str) -> DataFrame:
     regions, places = _strict_dims(spark, base_dir)
     merged = warehouse.merge_facts(_inputs(spark, base_dir).fact_store, _fact_batch(spark, base_dir),
                                    DEFAULT_LOAD_TIME)
-    return warehouse.constraint_violations(regions, places, merged)
+    return _written(warehouse.constraint_violations(
+        _written(regions, "regions"), _written(places, "places"), _written(merged, "merged-facts")), "violations")
 
 
 def load_warehouse(spark: SparkSession, base_dir: str, loaded_at: datetime = DEFAULT_LOAD_TIME) -> DataFrame:

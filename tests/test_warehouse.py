@@ -4,10 +4,13 @@ from __future__ import annotations
 
 from datetime import datetime
 
+import pytest
 from pyspark.sql import functions as F
 
 from regiostat import schemas
 from regiostat.operators import dimensions, warehouse
+from regiostat.plans.warehouse_job import LoadStopped, WarehouseLoad
+from regiostat.sinks.files import read_csv
 
 T1 = datetime(2025, 1, 1)
 T2 = datetime(2025, 2, 1)
@@ -75,3 +78,19 @@ def test_storage_rounding_half_away_from_zero(spark):
     df = spark.createDataFrame([(0.125,), (-0.125,), (2.675,), (None,)], "x double")
     got = [r[0] for r in df.select(storage_decimal(F.col("x"))).collect()]
     assert [str(v) if v is not None else None for v in got] == ["0.13", "-0.13", "2.68", None]
+
+
+def test_a_stopped_load_resumes_with_the_next_table(spark, small_dir, tmp_path):
+    with pytest.raises(LoadStopped):
+        WarehouseLoad(spark, small_dir, f"{tmp_path}/parts", T1).run(stop_after="places")
+    again = WarehouseLoad(spark, small_dir, f"{tmp_path}/parts", T1)
+    assert again.is_partial()
+    resumed = again.run()
+    assert not again.is_partial()
+    before = again.model.inputs.fact_store.select("fact_id", *warehouse.FACT_KEY)
+    assert before.exceptAll(resumed.select(before.columns)).isEmpty()      # nothing deleted, ids kept
+    assert not resumed.where(F.col("loaded_at") == F.lit(T1)).isEmpty()
+    assert again.store.current_version("regions") == 2      # created empty, then written once
+    files = read_csv(spark, f"{tmp_path}/parts/processed/places", schemas.PLACES)
+    assert sorted(map(str, files.collect())) == sorted(map(str, again.stored("places").collect()))
+    assert again.store.read("failed_runs").columns == ["run_id", "source", "record_id", "empty_measures"]
