@@ -164,20 +164,24 @@ def clean_regions(region_feed: DataFrame, fetch_runs: DataFrame) -> DataFrame:
     return _first_by_pos(rows, ["run_id", "region_id"], ["region_code", "region_name"])
 
 
-def _strict_split(considered: DataFrame, breach: F.Column) -> tuple[DataFrame, DataFrame]:
+def _strict_split(flagged: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Split considered records into those of passing runs and a report of failed runs."""
-    flagged = considered.withColumn("_breach", breach)
     failures = (flagged.where("_breach").groupBy("run_id")
                 .agg(F.min_by("record_id", F.struct("pos", "record_id")).alias("record_id")))
     kept = flagged.join(failures.select("run_id"), "run_id", "left_anti").drop("_breach")
     return kept, failures
 
 
-def clean_regions_strict_with_failures(region_feed: DataFrame, fetch_runs: DataFrame
-                                       ) -> tuple[DataFrame, DataFrame]:
+def strict_region_records(region_feed: DataFrame, fetch_runs: DataFrame) -> DataFrame:
+    """Complete region records of successful runs; ``_breach`` marks those that fail their run."""
     considered = _feed_input(region_feed, fetch_runs).where(
         F.col("id_raw").isNotNull() & F.col("nome").isNotNull() & (F.col("nome") != ""))
-    kept, failures = _strict_split(considered, ~is_integer_text(F.col("id_raw")))
+    return considered.withColumn("_breach", ~is_integer_text(F.col("id_raw")))
+
+
+def clean_regions_strict_with_failures(region_feed: DataFrame, fetch_runs: DataFrame
+                                       ) -> tuple[DataFrame, DataFrame]:
+    kept, failures = _strict_split(strict_region_records(region_feed, fetch_runs))
     rows = (kept.withColumn("region_id", strip_ws(F.col("id_raw")).try_cast("int"))
             .withColumnsRenamed({"sigla": "region_code", "nome": "region_name"}))
     return _first_by_pos(rows, ["run_id", "region_id"], ["region_code", "region_name"]), failures
@@ -217,14 +221,19 @@ def _strict_regiao_breach(regiao: F.Column) -> F.Column:
     return (~empty_value & ~obj) | bad_id
 
 
-def clean_places_strict_with_failures(place_feed: DataFrame, fetch_runs: DataFrame
-                                      ) -> tuple[DataFrame, DataFrame]:
+def strict_place_records(place_feed: DataFrame, fetch_runs: DataFrame) -> DataFrame:
+    """Complete place records of successful runs; ``_breach`` marks those that fail their run."""
     considered = _feed_input(place_feed, fetch_runs).where(
         F.col("id_raw").isNotNull()
         & F.col("sigla").isNotNull() & (F.col("sigla") != "")
         & F.col("nome").isNotNull() & (F.col("nome") != ""))
     breach = ~is_integer_text(F.col("id_raw")) | _strict_regiao_breach(F.col("regiao"))
-    kept, failures = _strict_split(considered, breach)
+    return considered.withColumn("_breach", breach)
+
+
+def clean_places_strict_with_failures(place_feed: DataFrame, fetch_runs: DataFrame
+                                      ) -> tuple[DataFrame, DataFrame]:
+    kept, failures = _strict_split(strict_place_records(place_feed, fetch_runs))
     rid = json_member_text(F.col("regiao"), "id")
     rows = kept.select(
         "run_id", "record_id", "pos",

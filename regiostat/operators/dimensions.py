@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -53,3 +53,18 @@ def upsert_runs(target: DataFrame, run_rows: DataFrame, fetch_runs: DataFrame,
     """Apply many runs' rows to ``target`` in run order as one set-based upsert."""
     batch = latest_per_key(run_rows, fetch_runs, keys, values).drop("run_id")
     return upsert(target, batch, keys)
+
+
+def place_history(clean_places: DataFrame, fetch_runs: DataFrame) -> DataFrame:
+    """Versions of each place: a new one starts with each run that changes its code, name or region.
+
+    Runs that do not list a place neither end nor split a version; the last
+    version of a place has no end.
+    """
+    in_time = Window.partitionBy("state_id").orderBy("started_at", "run_id")
+    values = F.struct("state_code", "state_name", "region_id")
+    changes = (clean_places.join(_run_order(fetch_runs), "run_id")
+               .withColumn("_changed", ~values.eqNullSafe(F.lag(values).over(in_time))).where("_changed"))
+    return changes.select(
+        "state_id", F.row_number().over(in_time).alias("version"), "state_code", "state_name", "region_id",
+        F.col("started_at").alias("valid_from"), F.lead("started_at").over(in_time).alias("valid_to"))

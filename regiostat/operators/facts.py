@@ -7,7 +7,7 @@ before it is shuffled.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from regiostat.functions.text import storage_decimal
@@ -90,3 +90,25 @@ def measure_revisions(measure_rows: DataFrame, fetch_runs: DataFrame) -> DataFra
         F.max_by("value", order).alias("last_value"),
         F.max_by("run_id", order).alias("last_run_id"),
     )
+
+
+def yearly_development(ranked: DataFrame) -> DataFrame:
+    """Growth of each ranked fact's figures against the same place's vintage one year earlier, and ranks gained.
+
+    Growth is a fraction of the old figure. It is NULL without that vintage,
+    without either figure or when the old one is 0.
+    """
+    years = (Window.partitionBy("state_id", F.col("population_year") - F.col("gdp_year"))
+             .orderBy("population_year"))
+    follows = F.lag("population_year").over(years) == F.col("population_year") - 1
+
+    def growth(name: str) -> F.Column:
+        new = F.col(name).cast("double")
+        old = F.lag(new).over(years)
+        return F.when(follows, F.try_divide(new - old, old))
+
+    return ranked.select(
+        "state_id", *VINTAGE,
+        growth("population").alias("population_growth"), growth("gdp_thousands").alias("gdp_growth"),
+        growth("gdp_per_capita").alias("per_capita_growth"),
+        F.when(follows, F.lag("gdp_per_capita_rank").over(years) - F.col("gdp_per_capita_rank")).alias("rank_gain"))

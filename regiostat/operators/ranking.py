@@ -1,7 +1,7 @@
 """Ranking and numbering within very large groups.
 
 A window partitioned by vintage alone would put a whole vintage into one
-task. Both helpers here split a group into buckets of a monotone bucket key,
+task. Both helpers here split a group into buckets that follow its order,
 count each bucket, turn the counts into offsets over the small table of
 buckets, and finish the numbering inside each bucket. Equal values always
 share a bucket, so the result equals the single-window answer.
@@ -14,6 +14,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from regiostat.sinks.scratch import written
+
 # Buckets per doubling of |value| for the dense rank: a relative bucket width
 # of about 0.017 %, so a bucket holds only values that are nearly equal.
 _LOG_BUCKETS_PER_OCTAVE = 4096
@@ -57,24 +59,20 @@ def dense_rank_desc(df: DataFrame, group_cols: Sequence[str], value_col: str,
     return df.join(ranked, [*g, value_col], "left")
 
 
-# Ranks per numbering bucket in ordered_line_numbers.
-_LINE_BUCKET_WIDTH = 4096
-
-
 def line_numbers_by_rank(df: DataFrame, group_cols: Sequence[str], rank_col: str,
                          tie_order: Sequence[Column], line_col: str) -> DataFrame:
     """Number rows 1.. within each group, ordered by an integer rank (NULLs last), then ``tie_order``.
 
-    Rows are bucketed by rank range, so each bucket is numbered by its own
-    task and offset by the row counts of the buckets before it.
+    Rows are split into ranges of the whole order, so neither many unranked
+    rows nor a rank shared by many end up in one task. The ranges are written
+    once, as each row must keep its range while they are counted and numbered.
     """
     g = list(group_cols)
-    bucket = F.coalesce(F.floor(F.col(rank_col) / F.lit(_LINE_BUCKET_WIDTH)),
-                        F.lit(2 ** 40)).cast("long")
-    tagged = df.withColumn("_bucket", bucket)
-    counts = tagged.groupBy(*g, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
+    order = [F.col(rank_col).asc_nulls_last(), *tie_order]
+    ranges = written(df.repartitionByRange(*g, *order).withColumn("_bucket", F.spark_partition_id()), "line-ranges")
+    counts = ranges.groupBy(*g, "_bucket").agg(F.count(F.lit(1)).alias("_n"))
     offsets = _offsets(counts, g, "_bucket", descending=False)
-    inner = Window.partitionBy(*g, "_bucket").orderBy(F.col(rank_col).asc_nulls_last(), *tie_order)
-    return (tagged.join(offsets, [*g, "_bucket"])
+    inner = Window.partitionBy(*g, "_bucket").orderBy(*order)
+    return (ranges.join(offsets, [*g, "_bucket"])
             .withColumn(line_col, (F.col("_offset") + F.row_number().over(inner)).cast("int"))
             .drop("_bucket", "_offset"))

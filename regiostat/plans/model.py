@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from regiostat.operators import cleaning, clustering, dimensions, facts, indicators
 from regiostat.schemas import VINTAGE
-from regiostat.session import scratch_path
+from regiostat.sinks.scratch import written
 from regiostat.sources.tables import Inputs
 
 
@@ -28,9 +28,7 @@ class FileModel:
 
     def keep(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` once and read it from there."""
-        path = scratch_path(self.spark, name)
-        df.write.parquet(path)
-        return self.spark.read.schema(df.schema).parquet(path)
+        return written(df, name)
 
     # ---------------------------------------------------------------- inputs
     @property

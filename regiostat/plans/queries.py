@@ -14,13 +14,14 @@ from pyspark.sql import functions as F
 
 from regiostat import schemas
 from regiostat.functions.stamps import file_stamp, iso_text
-from regiostat.operators import cleaning, clustering, dimensions, facts, indicators, profiling, reports, warehouse
+from regiostat.operators import cleaning, clustering, dimensions, facts, indicators, profiling, reports, run_faults, warehouse
 from regiostat.plans import file_job
 from regiostat.plans.model import FileModel
 from regiostat.plans.warehouse_job import LoadStopped, WarehouseLoad, run_warehouse_end_to_end
 from regiostat.schemas import VINTAGE
 from regiostat.session import scratch_path
 from regiostat.sinks import archive
+from regiostat.sinks.scratch import written
 from regiostat.sources import payloads
 from regiostat.sources.tables import Inputs, read_fact_store, table_path
 
@@ -42,13 +43,6 @@ def parse_locale_numbers(spark: SparkSession, base_dir: str) -> DataFrame:
     return rows.select("row_id", "v", parse_locale_number(F.col("v")).alias("value"))
 
 
-def _written(df: DataFrame, name: str) -> DataFrame:
-    """``df`` written to a new table in the shared folder and read back."""
-    path = scratch_path(df.sparkSession, name)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def clean_measure(spark: SparkSession, base_dir: str) -> DataFrame:
     i = _inputs(spark, base_dir)
     return cleaning.clean_measure(i.measure_rows, i.fetch_runs)
@@ -57,7 +51,7 @@ def clean_measure(spark: SparkSession, base_dir: str) -> DataFrame:
 def clean_measure_strict(spark: SparkSession, base_dir: str) -> DataFrame:
     """Strictly cleaned measure records; runs that fail are reported in a table of their own."""
     i = _inputs(spark, base_dir)
-    _written(cleaning.measure_strict_failures(i.measure_rows, i.fetch_runs), "failed-measure-runs")
+    written(cleaning.measure_strict_failures(i.measure_rows, i.fetch_runs), "failed-measure-runs")
     return cleaning.clean_measure_strict(i.measure_rows, i.fetch_runs)
 
 
@@ -78,7 +72,7 @@ def clean_regions_strict(spark: SparkSession, base_dir: str) -> DataFrame:
     """Strictly cleaned region lists; runs that fail are reported in a table of their own."""
     i = _inputs(spark, base_dir)
     rows, failures = cleaning.clean_regions_strict_with_failures(i.region_feed, i.fetch_runs)
-    _written(failures, "failed-region-runs")
+    written(failures, "failed-region-runs")
     return rows
 
 
@@ -91,10 +85,17 @@ def clean_places_strict(spark: SparkSession, base_dir: str) -> DataFrame:
     """Strictly cleaned place lists; runs that fail are reported in a table of their own."""
     i = _inputs(spark, base_dir)
     rows, failures = cleaning.clean_places_strict_with_failures(i.place_feed, i.fetch_runs)
-    _written(failures, "failed-place-runs")
+    written(failures, "failed-place-runs")
     return rows
 
 
+def failed_run_report(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Everything that makes a strict load refuse a run, written as a report table and read back."""
+    i = _inputs(spark, base_dir)
+    return written(run_faults.run_faults(i.fetch_runs, i.region_feed, i.place_feed, i.measure_rows, i.api_payloads),
+                   "run-faults")
+
+
 def run_guards(spark: SparkSession, base_dir: str) -> DataFrame:
     i = _inputs(spark, base_dir)
     return cleaning.run_guards(i.measure_rows, i.fetch_runs)
@@ -124,6 +125,11 @@ def measure_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
     return facts.measure_revisions(i.measure_rows, i.fetch_runs)
 
 
+def yearly_development(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How every place developed from one year to the next."""
+    return facts.yearly_development(FileModel(spark, base_dir).ranked)
+
+
 def population_gdp_correlation(spark: SparkSession, base_dir: str) -> DataFrame:
     return reports.population_gdp_correlation(FileModel(spark, base_dir).latest_facts)
 
@@ -156,6 +162,12 @@ def current_regions(spark: SparkSession, base_dir: str) -> DataFrame:
     return FileModel(spark, base_dir).current_regions
 
 
+def place_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Which code, name and region each place had, from when to when."""
+    m = FileModel(spark, base_dir)
+    return dimensions.place_history(m.clean_places, m.fetch_runs)
+
+
 def _strict_dims(spark: SparkSession, base_dir: str) -> tuple[DataFrame, DataFrame]:
     i = _inputs(spark, base_dir)
     empty_r = spark.createDataFrame([], schemas.REGIONS)
@@ -256,12 +268,11 @@ def api_payload_source(spark: SparkSession, base_dir: str) -> DataFrame:
 def json_records(spark: SparkSession, base_dir: str) -> DataFrame:
     """Records of the archived responses; bodies that are not valid JSON are reported in a table of their own."""
     responses = _inputs(spark, base_dir).api_payloads
-    _written(payloads.unreadable_bodies(responses), "unreadable-bodies")
+    written(payloads.unreadable_bodies(responses), "unreadable-bodies")
     return payloads.json_records(responses)
 
 
 def payload_records(spark: SparkSession, base_dir: str) -> DataFrame:
-    spark.conf.set("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
     return payloads.payload_records(payloads.json_records(_inputs(spark, base_dir).api_payloads))
 
 
@@ -334,8 +345,8 @@ def constraint_violations(spark: SparkSession, base_dir: str) -> DataFrame:
     regions, places = _strict_dims(spark, base_dir)
     merged = warehouse.merge_facts(_inputs(spark, base_dir).fact_store, _fact_batch(spark, base_dir),
                                    DEFAULT_LOAD_TIME)
-    return _written(warehouse.constraint_violations(
-        _written(regions, "regions"), _written(places, "places"), _written(merged, "merged-facts")), "violations")
+    return written(warehouse.constraint_violations(
+        written(regions, "regions"), written(places, "places"), written(merged, "merged-facts")), "violations")
 
 
 def load_warehouse(spark: SparkSession, base_dir: str, loaded_at: datetime = DEFAULT_LOAD_TIME) -> DataFrame:

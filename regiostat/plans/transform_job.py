@@ -42,7 +42,6 @@ def transform_records(records: DataFrame, api_payloads: DataFrame, fetch_runs: D
 
 def transform_archived_runs(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
     """Transform every archived run and write its processed regions, places and facts."""
-    spark.conf.set("spark.sql.mapKeyDedupPolicy", "LAST_WIN")
     inputs = Inputs(spark, base_dir)
     api = inputs.api_payloads
     records = payloads.payload_records(payloads.json_records(api))

@@ -4,20 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from regiostat.functions.stamps import file_stamp
 
-ARCHIVE_SCHEMA = T.StructType([
-    T.StructField("payload_id", T.LongType()),
-    T.StructField("requested_year", T.IntegerType()),
-    T.StructField("page", T.IntegerType()),
-    T.StructField("stamp", T.StringType()),
-    T.StructField("name", T.StringType()),
-    T.StructField("body", T.StringType()),
-    T.StructField("dataset", T.StringType()),
-    T.StructField("run_id", T.LongType()),
-])
+ARCHIVE_SCHEMA = "value string, dataset string, run_id long, name string, payload_id long"
 
 
 def archive_rows(api_payloads: DataFrame, fetch_runs: DataFrame) -> DataFrame:
@@ -32,15 +22,22 @@ def archive_rows(api_payloads: DataFrame, fetch_runs: DataFrame) -> DataFrame:
 
 
 def write_archive(rows: DataFrame, path: str) -> None:
-    """Write bodies as UTF-8 JSON lines under dataset=/run_id= folders.
+    """Write each body as UTF-8 text, closed by a line end, under its dataset, run, name and payload id.
 
-    Dynamic partition overwrite replaces only the runs being written, so
-    rewriting a run never stores its bodies twice.
+    A response always has the same place, and only places being written are
+    replaced, so rewriting a run never stores a body twice.
     """
-    (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .option("encoding", "UTF-8").partitionBy("dataset", "run_id").json(path))
+    (rows.select("body", "dataset", "run_id", "name", "payload_id")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("dataset", "run_id", "name", "payload_id").text(path))
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(ARCHIVE_SCHEMA).json(path).select(
-        "payload_id", "run_id", "dataset", "requested_year", "page", "stamp", "body")
+    """The archived bodies, with the year, page and stamp that their names hold."""
+    def part(pattern: str):
+        return F.nullif(F.regexp_extract("name", pattern, 1), F.lit(""))
+
+    return spark.read.schema(ARCHIVE_SCHEMA).text(path, wholetext=True).select(
+        "payload_id", "run_id", "dataset", part(r"_(-?\d+)_p-?\d+").cast("int").alias("requested_year"),
+        part(r"_p(-?\d+)").cast("int").alias("page"), part(r"_(\d{8}_\d{6})\.json$").alias("stamp"),
+        F.expr("left(value, char_length(value) - 1)").alias("body"))
