@@ -60,7 +60,7 @@ def encode_words(definition: str, texts: list[bytes], dtype: str) -> list[bytes]
     new = list(needed.difference(known))
     for start in range(0, len(new), 20_000):
         part = new[start:start + 20_000]
-        found = tokenizer.encode_batch([w.decode() for w in part], add_special_tokens=False)
+        found = tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
         known.update((w, np.array(e.ids, dtype).tobytes()) for w, e in zip(part, found))
     return [b"".join(map(known.__getitem__, words)) for words in split]
 
