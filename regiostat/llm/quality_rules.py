@@ -9,7 +9,9 @@ the expensive rules see only what the cheap ones let through.
 
 from __future__ import annotations
 
+import re
 import time
+import unicodedata
 from collections import Counter
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -25,6 +27,9 @@ WHITE_SPACE = b" \t\n\v\f\r"
 CONTINUATION = bytes(range(0x80, 0xC0))
 SYMBOLS = b"#*$%&|<>"
 UPPER, LOWER = b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz"
+# Scripts that set no space between words, by the first word of their letters' Unicode names.
+UNSPACED = frozenset("CJK HIRAGANA KATAKANA HALFWIDTH BOPOMOFO THAI LAO KHMER MYANMAR TIBETAN TAI NEW YI JAVANESE "
+                     "BALINESE".split())
 
 
 class TextFeatures:
@@ -48,6 +53,24 @@ class TextFeatures:
     def word_chars(self) -> int:
         return len(self.text.translate(None, WHITE_SPACE + CONTINUATION))
 
+    @cached_property
+    def scripts(self) -> Counter:
+        """Letters by script, named by the first word of their Unicode names."""
+        found = Counter()
+        for character, n in Counter(self.text.decode(errors="ignore")).items():
+            if character.isalpha():
+                found[re.split("[ -]", unicodedata.name(character, ""))[0]] += n
+        return found
+
+    @cached_property
+    def mostly_latin(self) -> bool:
+        return self.text.isascii() or 2 * self.scripts["LATIN"] > self.scripts.total()
+
+    @cached_property
+    def parts_words(self) -> bool:
+        """Whether spaces part the words: letters of scripts without spaces do not outnumber what spaces part."""
+        return self.text.isascii() or sum(self.scripts[s] for s in UNSPACED) <= self.n_words
+
     @cached_property
     def n_symbols(self) -> int:
         return self.count(SYMBOLS)
@@ -90,10 +113,11 @@ BASE_RULES = (
     Rule("repeated_windows", lambda t: 100 * t.n_repeat_words > 50 * t.n_words),
 )
 DEFAULT_RULES = BASE_RULES + (
-    # Word-length limits of ordinary prose in alphabetic scripts.
-    Rule("word_length", lambda t: not 2 * t.n_words <= t.word_chars <= 20 * t.n_words),
+    # Word-length limits of ordinary prose in scripts that set spaces between words.
+    Rule("word_length", lambda t: not 2 * t.n_words <= t.word_chars <= 20 * t.n_words and t.parts_words),
     Rule("symbols", lambda t: 10 * t.n_symbols > t.n_words),
-    Rule("shouting", lambda t: t.count(UPPER) > t.count(LOWER)),
+    # A text in another script may hold a few Latin capitals, such as an acronym, and no small letter.
+    Rule("shouting", lambda t: t.count(UPPER) > t.count(LOWER) and t.mostly_latin),
     Rule("exclamations", lambda t: 5 * t.count(b"!") > t.n_words),
     Rule("repeated_lines", lambda t: 10 * t.n_dup_lines > 3 * len(t.lines)),
 )

@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import random
 import re
 
 from pyspark.sql import functions as F
@@ -37,6 +38,26 @@ def test_clean_prose_stays_and_junk_goes(table):
     assert kept.columns == [*docs.columns, "kept"] and sorted(r.doc_id for r in kept.collect()) == [1, 1, 8]
 
 
+def test_clean_texts_in_other_scripts_stay(table):
+    words = {
+        "Russian": "город река вчера построили новый мост через которую люди идут домой после работы вечером",
+        "Greek": "πόλη ποτάμι χθες έχτισαν νέα γέφυρα άνθρωποι πηγαίνουν σπίτι μετά δουλειά βράδυ καιρός",
+        "Arabic": "مدينة نهر أمس جديد جسر الناس يذهبون البيت بعد العمل مساء الطقس جميل",
+        "Hindi": "शहर नदी कल नया पुल लोग घर जाते काम बाद शाम मौसम सुंदर",
+        "Korean": "도시에서 강을 어제 새로운 다리가 사람들은 집으로 일이 끝나고 저녁에 날씨가 좋아서",
+        "Chinese": "城市 河流 昨天 建成 新桥 人们 回家 下班 以后 晚上 天气 很好 孩子 学校",
+        "Thai": "เมือง แม่น้ำ เมื่อวาน สร้าง สะพาน ใหม่ ผู้คน กลับบ้าน หลัง เลิกงาน ตอนเย็น อากาศ"}
+    rng, rows = random.Random(4), []
+    for number, (script, known) in enumerate(words.items()):
+        unspaced = script in ("Chinese", "Thai")
+        parts = ["".join(rng.choices(known.split(), k=15)) if unspaced else rng.choice(known.split()) for _ in range(90)]
+        rows.append((number, " ".join([*parts[:40], "BMW", *parts[40:]])))
+    loud = prose(9).upper() + " ÄÖÜ"
+    endless = " ".join(prose(i, 30).replace(" ", "") for i in range(60)) + " 城市"
+    judged = judge_quality(table([*rows, (50, loud), (51, endless)])).collect()
+    assert {r.doc_id: r.rejected_by for r in judged} == dict.fromkeys(range(len(rows))) | {50: "shouting", 51: "word_length"}
+
+
 def test_order_changes_cost_but_no_verdict(table):
     docs = table([(i, prose(i) if i % 3 else "few words") for i in range(30)])
     assert sorted(order_rules(docs)) == sorted(r.name for r in DEFAULT_RULES)
