@@ -1,15 +1,21 @@
 """Which licence does each file stand under?
 
-Lines that speak of a licence are compared with the notices of known licences
-by the cosine of their TF-IDF weights. A file without a notice of its own
-inherits from the nearest directory above it that holds a licence file. All
-steps are joins and aggregates of Spark.
+Two comparisons with known licences find a file's own one. Its whole text is
+searched for the wording of full licence texts and of the usual header blocks,
+word pair by word pair, so neither line breaks, comment signs and copyright
+holders nor code around the wording matter. Single lines and sentences that
+speak of a licence are compared with short notices, titles and SPDX lines by the
+cosine of their TF-IDF weights. A file without a licence of its own inherits from
+the nearest directory above it that holds a licence file. All steps are joins and
+aggregates of Spark.
 """
 
 from __future__ import annotations
 
+import math
 import re
 from collections import Counter
+from pathlib import Path
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -26,54 +32,151 @@ NOTICES = {
     "MIT": "Released under the MIT License.",
     "MPL-2.0": "This file is subject to the terms of the Mozilla Public License, version 2.0.",
 }
+# Titles of licence texts and other usual forms of a single line.
+LINES = {
+    "0BSD": ["BSD Zero Clause License"],
+    "AGPL-3.0": ["GNU Affero General Public License, version 3"],
+    "Apache-2.0": ["Apache License, Version 2.0"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "Licensed under the BSD 2-Clause License."],
+    "BSD-3-Clause": ["BSD 3-Clause License", "Licensed under the BSD 3-Clause License.",
+                     "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."],
+    "CC-BY-4.0": ["Licensed under CC BY 4.0."],
+    "CC-BY-NC-ND-4.0": ["Licensed under CC BY-NC-ND 4.0."],
+    "CC-BY-NC-SA-4.0": ["Licensed under CC BY-NC-SA 4.0."],
+    "CC-BY-ND-4.0": ["Licensed under CC BY-ND 4.0."],
+    "CC-BY-SA-4.0": ["Licensed under CC BY-SA 4.0."],
+    "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2."],
+    "ISC": ["The ISC License", "Licensed under the ISC License."],
+    "LGPL-2.1": ["Licensed under the GNU Lesser General Public License, version 2.1."],
+    "MIT": ["The MIT License (MIT)", "Licensed under the MIT License."],
+    "MPL-2.0": ["Mozilla Public License Version 2.0"],
+}
+GNU_HEADER = ("you can redistribute it and/or modify it under the terms of the GNU {name} as published by the Free Software "
+              "Foundation, either version {version} of the License, or (at your option) any later version.")
+CC_TITLE = "Creative Commons Attribution{terms} 4.0 International Public License"
+# Header blocks that point to a licence, without the copyright line, and titles that its text repeats.
+HEADERS = {
+    "AGPL-3.0": GNU_HEADER.format(name="Affero General Public License", version=3),
+    "Apache-2.0": "Licensed under the Apache License, Version 2.0 (the \"License\"); you may not use this file except in "
+                  "compliance with the License. You may obtain a copy of the License at",
+    "CC-BY-4.0": CC_TITLE.format(terms=""),
+    "CC-BY-NC-4.0": CC_TITLE.format(terms="-NonCommercial"),
+    "CC-BY-NC-ND-4.0": CC_TITLE.format(terms="-NonCommercial-NoDerivatives"),
+    "CC-BY-NC-SA-4.0": CC_TITLE.format(terms="-NonCommercial-ShareAlike"),
+    "CC-BY-ND-4.0": CC_TITLE.format(terms="-NoDerivatives"),
+    "CC-BY-SA-4.0": CC_TITLE.format(terms="-ShareAlike"),
+    "GPL-2.0": GNU_HEADER.format(name="General Public License", version=2),
+    "GPL-3.0": GNU_HEADER.format(name="General Public License", version=3),
+    "LGPL-2.1": GNU_HEADER.format(name="Lesser General Public License", version=2.1),
+    "LGPL-3.0": GNU_HEADER.format(name="Lesser General Public License", version=3),
+    "MPL-2.0": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was "
+               "not distributed with this file, You can obtain one at",
+}
+# What the Affero licence has in place of the GPL's section on use with it.
+AFFERO = ("if you modify the Program, your modified version must prominently offer all users interacting with it remotely "
+          "through a computer network (if your version supports such interaction) an opportunity to receive the "
+          "Corresponding Source of your version by providing access to the Corresponding Source from a network server")
+TEXTS = Path(__file__).with_name("licences")
+# Share of a full text's or header's wording that a file must hold; holders' names and left-out appendices differ.
+WORDING = 0.75
 SPEAKS_OF_LICENCE = r"(?i)licen[cs]e|copyright|copying"
-LICENCE_FILE = r"(?i)^(licen[cs]e|copying)([-._].*)?$"
+LICENCE_FILE = r"(?i)^((un)?licen[cs]e|copying)([-._].*)?$"
 TOKEN = r"[a-z0-9]+(?:[.-][a-z0-9]+)*"
 
 
+def full_texts() -> list[tuple[str, str]]:
+    """Licence and wording of each full text and header block."""
+    texts = [(path.stem, path.read_text()) for path in sorted(TEXTS.glob("*.txt"))]
+    gpl = dict(texts)["GPL-3.0"]
+    affero = re.sub(r"GNU\s+General", "GNU Affero General", re.sub("GENERAL PUBLIC", "AFFERO GENERAL PUBLIC", gpl))
+    return [*texts, ("AGPL-3.0", affero + AFFERO), *HEADERS.items()]
+
+
+def short_notices(notices: dict[str, str]) -> list[tuple[str, str]]:
+    """Licence and text of each notice, with titles and SPDX lines for the licences known by name."""
+    names = sorted({licence for licence, _ in full_texts()} | set(LINES) | set(notices))
+    forms = lambda name: [name, f"{name}-only", f"{name}-or-later"] if "GPL" in name else [name]
+    return [*notices.items(), *((licence, line) for licence, lines in LINES.items() for line in lines),
+            *((name, f"SPDX-License-Identifier: {form}") for name in names for form in forms(name))]
+
+
 def tokens(column):
     return F.regexp_extract_all(F.lower(column), F.lit(f"({TOKEN})"), 1)
 
 
 def notice_lines(files: DataFrame) -> DataFrame:
-    """``path``, ``line`` (its number) and ``notice`` of each line that speaks of a licence."""
-    lines = files.select("path", F.posexplode(F.split("text", "\n", -1)).alias("line", "notice"))
-    return lines.where(F.col("notice").rlike(SPEAKS_OF_LICENCE))
+    """``path``, ``line`` (its number), ``part`` and ``notice``: lines that speak of a licence, whole and by sentence."""
+    lines = files.select("path", F.posexplode(F.split("text", "\n", -1)).alias("line", "whole"))
+    parts = F.array_distinct(F.concat(F.array("whole"), F.split("whole", r"(?<=[.;!])\s+", -1)))
+    return (lines.where(F.col("whole").rlike(SPEAKS_OF_LICENCE)).select("path", "line", F.posexplode(parts).alias("part", "notice"))
+            .where(F.col("notice").rlike(SPEAKS_OF_LICENCE)))
 
 
-def matched_notices(files: DataFrame, notices: dict[str, str], similarity: float) -> DataFrame:
+def matched_notices(files: DataFrame, notices: list[tuple[str, str]], similarity: float) -> DataFrame:
     """``path``, ``licence`` and ``similarity`` of each file's best notice.
 
     Inverse document frequencies come from the notice lines of all files, so a
     word that every notice has counts little.
     """
     spark = files.sparkSession
-    words = notice_lines(files).select("path", "line", F.explode(tokens(F.col("notice"))).alias("word"))
-    counted = words.groupBy("path", "line", "word").agg(F.count("*").alias("tf"))
-    listed = [(licence, word, n) for licence, text in notices.items()
-              for word, n in Counter(re.findall(TOKEN, text.lower())).items()]
-    terms = spark.createDataFrame(listed, "licence string, word string, n long")
-    # One row for each word of the notices at most.
+    counted = (notice_lines(files).select("path", "line", "part", F.explode(tokens(F.col("notice"))).alias("word"))
+               .groupBy("path", "line", "part", "word").agg(F.count("*").alias("tf")))
+    wanted = [Counter(re.findall(TOKEN, text.lower())) for _, text in notices]
+    vocabulary = spark.createDataFrame([(w,) for w in sorted(set().union(*wanted))], "word string")
     total = notice_lines(files).count()
-    known = {r.word: r.df for r in counted.join(F.broadcast(terms.select("word").distinct()), "word")
-             .groupBy("word").agg(F.count("*").alias("df")).collect()}
-    idf = spark.createDataFrame([(w, known.get(w, 0)) for w in sorted({w for _, w, _ in listed})], "word string, df long")
-    weight = F.log((F.lit(total) + 1) / (F.coalesce("df", F.lit(0)) + 1)) + 1
-    lines = counted.join(F.broadcast(idf), "word", "left").select("path", "line", "word", (F.col("tf") * weight).alias("w"))
-    wanted = terms.join(F.broadcast(idf), "word").select("licence", "word", (F.col("n") * weight).alias("v"))
-    lengths = wanted.groupBy("licence").agg(F.sqrt(F.sum(F.col("v") * F.col("v"))).alias("size"))
-    unit = wanted.join(F.broadcast(lengths), "licence").groupBy("word").agg(
-        F.map_from_entries(F.collect_list(F.struct("licence", F.col("v") / F.col("size")))).alias("unit"))
-    shares = [F.sum(F.col("w") * F.coalesce(F.col("unit")[licence], F.lit(0.0))).alias(f"s{i}")
-              for i, licence in enumerate(notices)]
-    scored = (lines.join(F.broadcast(unit), "word", "left").groupBy("path", "line")
-              .agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("size"), *shares))
+    # One row for each word of the notices at most.
+    df = {r.word: r.df for r in counted.join(F.broadcast(vocabulary), "word")
+          .groupBy("word").agg(F.count("*").alias("df")).collect()}
+    weight = lambda word: math.log((total + 1) / (df.get(word, 0) + 1)) + 1
+    sizes = [math.sqrt(sum((n * weight(w)) ** 2 for w, n in words.items())) for words in wanted]
+    units = spark.createDataFrame(
+        [(r.word, weight(r.word), [words[r.word] * weight(r.word) / size for words, size in zip(wanted, sizes)])
+         for r in vocabulary.collect()], "word string, weight double, unit array<double>")
+    w = F.col("tf") * F.coalesce("weight", F.lit(math.log(total + 1) + 1))
+    shares = [F.sum(w * F.coalesce(F.col("unit")[i], F.lit(0.0))).alias(f"s{i}") for i in range(len(notices))]
+    scored = (counted.join(F.broadcast(units), "word", "left").groupBy("path", "line", "part")
+              .agg(F.sqrt(F.sum(w * w)).alias("size"), *shares))
     best = F.array_max(F.array(*[F.struct((F.col(f"s{i}") / F.col("size")).alias("similarity"), F.lit(licence).alias("licence"))
-                                 for i, licence in enumerate(notices)]))
+                                 for i, (licence, _) in enumerate(notices)]))
     return (scored.select("path", best.alias("best")).where(F.col("best.similarity") >= similarity)
             .groupBy("path").agg(F.max("best").alias("best")).select("path", "best.*"))
 
 
+def matched_texts(files: DataFrame, texts: list[tuple[str, str]], wording: float = WORDING) -> DataFrame:
+    """``path``, ``licence`` and ``similarity`` (share of its wording) of the full text or header that each file holds.
+
+    Wording is the set of a text's word pairs; a pair that few licences have
+    counts more. Texts contain each other in part, so the one with the most
+    wording held, less its wording missed, counts.
+    """
+    spark = files.sparkSession
+    pairs = [{" ".join(pair) for pair in zip(words, words[1:])} for words in (re.findall(TOKEN, t.lower()) for _, t in texts)]
+    spread = Counter(pair for held in pairs for pair in held)
+    weight = {pair: math.log(len(texts) / n) + 1 for pair, n in spread.items()}
+    terms = spark.createDataFrame([(pair, i, weight[pair]) for i, held in enumerate(pairs) for pair in sorted(held)],
+                                  "pair string, number int, weight double")
+    known = spark.createDataFrame([(i, licence, sum(weight[p] for p in pairs[i])) for i, (licence, _) in enumerate(texts)],
+                                  "number int, licence string, whole double")
+    words = files.where(F.col("text").rlike(SPEAKS_OF_LICENCE + "|unencumbered|redistribut|permission")).select(
+        "path", tokens(F.col("text")).alias("words"))
+    held = words.select("path", F.explode(F.array_distinct(F.zip_with(
+        "words", F.slice("words", F.lit(2), F.size("words")), lambda a, b: F.concat_ws(" ", a, b)))).alias("pair"))
+    found = (held.join(F.broadcast(terms.select("pair").distinct()), "pair", "left_semi").distinct()
+             .join(F.broadcast(terms), "pair").groupBy("path", "number").agg(F.sum("weight").alias("held"))
+             .join(F.broadcast(known), "number").where(F.col("held") >= wording * F.col("whole")))
+    best = F.max_by(F.struct("licence", F.least(F.lit(1.0), F.col("held") / F.col("whole")).alias("similarity")),
+                    F.struct(2 * F.col("held") - F.col("whole"), "licence"))
+    return found.groupBy("path").agg(best.alias("best")).select("path", "best.*")
+
+
+def own_licences(files: DataFrame, notices: dict[str, str], similarity: float) -> DataFrame:
+    """``path``, ``licence`` and ``similarity`` of files with a licence of their own; longer wording goes before notices."""
+    texts = matched_texts(files, full_texts()).withColumn("full", F.lit(True))
+    lines = matched_notices(files, short_notices(notices), similarity).withColumn("full", F.lit(False))
+    best = F.max_by(F.struct("licence", "similarity"), "full")
+    return texts.unionByName(lines).groupBy("path").agg(best.alias("best")).select("path", "best.*")
+
+
 def directory(path):
     return F.regexp_replace(path, r"/?[^/]*$", "")
 
@@ -82,14 +185,15 @@ def scan_licences(files: DataFrame, notices: dict[str, str] = NOTICES, similarit
     """``path``, ``licence``, ``basis`` (own, inherited or NULL), ``licence_directory`` and ``similarity`` of each file.
 
     ``files`` has ``path`` (parts joined by ``/``) and ``text``; whole texts
-    are read. Of several notices in a file, and of several licence files in a
+    are read. A full licence text or header block in a file goes before single
+    lines. Of several notices in a file, and of several licence files in a
     directory, the most similar counts, then the later name in the alphabet.
     NULL and empty texts have no notice. A NULL path has no directory and
     inherits nothing. Repeated paths share what any of them says and come back
     each; an empty table gives no rows; further columns are not read.
     """
     files = files.select("path", "text")
-    own = matched_notices(files, notices, similarity)
+    own = own_licences(files, notices, similarity)
     grants = (own.where(F.element_at(F.split("path", "/"), -1).rlike(LICENCE_FILE))
               .groupBy(directory(F.col("path")).alias("above"))
               .agg(F.max(F.struct("similarity", "licence")).alias("grant")))
