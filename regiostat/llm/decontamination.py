@@ -29,6 +29,10 @@ SEED_WORDS = 3
 SEED_EVERY = 4
 # Chance alignments with seeds stay below a third; half-rewritten copies score higher than this.
 SIMILARITY = 0.4
+# Ordinary texts share phrases of a few words with an item: a shorter score counts only as a copy of the whole item.
+LEAST_SCORE = 8
+# No two texts share so much by chance, however small a part of the item it is.
+EXCERPT_SCORE = 20
 MIXER = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -113,6 +117,15 @@ def align(item: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
     return score, last - back, last
 
 
+def is_copy(size: int, score: int, span: int, similarity: float) -> bool:
+    """Whether an alignment over ``span`` words of a text shows a copy of an item of ``size`` words, or of a part of it.
+
+    A part counts when it is long and at least a third of the span is left after its edits.
+    """
+    excerpt = score >= EXCERPT_SCORE and 3 * score >= span
+    return score >= min(size, LEAST_SCORE) and (excerpt or score >= similarity * size)
+
+
 def find_in_text(index: ItemIndex, text: bytes, similarity: float) -> list[tuple[int, int, float, int, int]]:
     """(item id, score, similarity, first word, last word) of every item that the text holds."""
     codes = index.text_codes(text)
@@ -137,7 +150,7 @@ def find_in_text(index: ItemIndex, text: bytes, similarity: float) -> list[tuple
     for item, spans in windows.items():
         size = len(index.codes[item])
         best = max((align(index.codes[item], codes[a:b]) + (a,) for a, b in spans), key=lambda x: (x[0], -x[3]))
-        if best[0] >= similarity * size:
+        if is_copy(size, best[0], best[2] - best[1] + 1, similarity):
             found.append((index.items[item], best[0], best[0] / size, best[1] + best[3], best[2] + best[3]))
     return found
 
@@ -146,7 +159,9 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, similarity: floa
     """``doc_id``, ``item_id``, ``score``, ``similarity``, ``first_word`` and ``last_word`` of every copied item.
 
     ``similarity`` is the alignment's score over the item's number of words: 1
-    for an exact copy. Whole texts are searched; of several copies in one text
+    for an exact copy. Items of up to LEAST_SCORE words must be held whole; of
+    long ones, an excerpt with a score of EXCERPT_SCORE is enough, whatever its
+    similarity. Whole texts are searched; of several copies in one text
     the best is returned. NULL and empty texts and items match nothing; items
     of fewer than three words have no n-gram and cannot be found. Repeated
     rows are reported each. The benchmark goes to the tasks in passes of at

@@ -42,3 +42,15 @@ def test_exact_and_edited_copies_are_found(spark, table, monkeypatch):
     assert sorted((r.doc_id, r.item_id) for r in D.find_benchmark_items(docs, benchmark).collect()) == expected
     assert D.find_benchmark_items(table([]), benchmark).count() == 0
     assert D.find_benchmark_items(docs, benchmark.limit(0)).count() == 0
+
+
+def test_short_items_whole_and_excerpts_of_long_ones(spark, table):
+    passage = prose(700, 500).split()
+    items = {1: "Which river crosses Vienna today?", 2: "What is the capital of France", 3: " ".join(passage)}
+    texts = {
+        1: "It is not known which river crosses the plain", 2: "Paris has been the capital of France for long",
+        3: "Quiz: which river crosses Vienna today? What is the capital of France?",
+        4: " ".join(passage[200:390]), 5: " ".join([*passage[100:120], *passage[300:304]]), 6: " ".join(passage[40:52])}
+    docs = table([(i, f"{prose(i)} {text} {prose(50 + i)}") for i, text in texts.items()])
+    found = D.find_benchmark_items(docs, spark.createDataFrame([*items.items()], "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(3, 1), (3, 2), (4, 3), (5, 3)]
