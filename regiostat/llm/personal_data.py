@@ -35,6 +35,14 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 MARK = re.compile(r"[0-9@]")
 NOT_DIGITS = re.compile(r"[^0-9]")
 
+# A number without gaps is a phone number or any other one; the words before it tell.
+PHONE_CUES = ("call phone telephone tel tel. mobile cell dial ring fax sms text whatsapp reach contact Call Phone Tel Tel. Mobile "
+              "Telefon Handy anrufen Anruf Rufnummer appelez téléphone portable llame llama teléfono móvil").split()
+OTHER_CUES = ("order order invoice account id id ticket ref reference number serial isbn code item total customer "
+              "value the was of in with about from Order Invoice ID ISBN Account "
+              "Bestellung Rechnung Kunde Artikel Konto commande facture compte pedido factura cuenta").split()
+CUE_LINKS = (" ", " ", " ", " ", " ", ": ", " me at ", " me on ", " us on ", " number ", " no. ", " now ", " is ")
+
 Span = tuple[int, int, int]  # number of the kind, start, end
 
 
@@ -74,11 +82,11 @@ def pattern_spans(text: str) -> list[Span]:
     return spans + [(3, *m.span()) for m in PHONE.finditer(text) if 8 <= len(NOT_DIGITS.sub("", m[0])) <= 15]
 
 
-def labelled_examples(n: int = 1200, seed: int = 3) -> list[tuple[str, list[Span]]]:
+def labelled_examples(n: int = 3000, seed: int = 3) -> list[tuple[str, list[Span]]]:
     """Texts with labelled spans, all invented: personal data in many notations, and numbers that are none."""
     rng = random.Random(seed)
     digits = lambda k: "".join(rng.choices("0123456789", k=k))
-    word = lambda: "".join(rng.choices("aeiounstrlkmdéçü", k=rng.randint(2, 9)))
+    word = lambda: "".join(rng.choices("aaeeeiioounstrlkmdhbcfgpvwyzjéçü", k=rng.randint(2, 9)))
     name = lambda: "".join(rng.choices("aeiounstrlkmdhbw", k=rng.randint(2, 9)))
 
     def card(sign: str) -> str:
@@ -97,13 +105,19 @@ def labelled_examples(n: int = 1200, seed: int = 3) -> list[tuple[str, list[Span
         None: [lambda: f"{rng.randint(1900, 2030)}-{rng.randint(10, 12)}-{rng.randint(10, 28)}", lambda: digits(rng.randint(1, 7)),
                lambda: "%x" % rng.getrandbits(100), lambda: f"{digits(1)}.{digits(1)}", lambda: f"{digits(3)},{digits(3)}.{digits(2)}",
                lambda: f"version {digits(1)}.{digits(2)}.{digits(1)}", lambda: f"{digits(2)}:{digits(2)}", lambda: f"@{word()}"]}
+    unbroken = lambda: rng.choice(["0", "0", digits(1)]) + digits(rng.randint(8, 11))
     examples = []
     for _ in range(n):
         text, spans = " ".join(word() for _ in range(rng.randint(0, 7))), []
         while len(text) < WINDOW:
             kind = rng.choice([0, 1, 2, 3, None, None])
-            held = rng.choice(make[kind])()
             text += rng.choice([" ", " ", "\n", ": "])
+            if rng.random() < {3: 0.4, None: 0.6}.get(kind, 0):
+                cue = rng.choice(PHONE_CUES if kind == 3 else OTHER_CUES)
+                text += (cue if kind == 3 or rng.random() < 0.6 else word()) + rng.choice(CUE_LINKS)
+                held = unbroken() + (digits(5) if kind is None and rng.random() < 0.1 else "")
+            else:
+                held = rng.choice(make[kind])()
             if kind is not None:
                 spans.append((kind, len(text), len(text) + len(held)))
             text += held + rng.choice(["", "", ".", ",", "!!"]) + " " + " ".join(word() for _ in range(rng.randint(1, 6)))
@@ -137,7 +151,16 @@ def plausible(kind: int, text: str) -> bool:
         return len(parts) == 4 and all(p.isascii() and p.isdigit() for p in parts) and is_ip(".".join(parts))
     if re.search(r"[^0-9 ()./-]", text.removeprefix("+")):
         return False
-    return is_card(digits) if kind == 2 else 9 <= len(digits) <= 15 and bool(re.search(r"[0-9][ ()./-]+[0-9]", text))
+    return is_card(digits) if kind == 2 else 9 <= len(digits) <= 15
+
+
+def whole_number(text: str, start: int, end: int) -> tuple[int, int]:
+    """The span with the digits that touch it."""
+    while 0 < start < end and text[start].isdigit() and text[start - 1].isdigit():
+        start -= 1
+    while start < end < len(text) and text[end - 1].isdigit() and text[end].isdigit():
+        end += 1
+    return start, end
 
 
 def tagged_spans(tagger: Tagger, texts: list[str]) -> list[list[Span]]:
@@ -170,10 +193,13 @@ def tagged_spans(tagger: Tagger, texts: list[str]) -> list[list[Span]]:
         edges = np.flatnonzero(np.diff(found, prepend=0, append=0))
         for start, end in zip(edges.tolist(), edges[1:].tolist()):
             if found[start]:
+                kind = int(found[start]) - 1
                 held = texts[row][start:end]
                 start, end = start + len(held) - len(held.lstrip(" \n.,:!")), end - len(held) + len(held.rstrip(" \n.,:!"))
-                if start < end and plausible(found[start] - 1, texts[row][start:end]):
-                    spans[row].append((int(found[start]) - 1, start, end))
+                if kind > 1:  # a number counts as a whole
+                    start, end = whole_number(texts[row], start, end)
+                if start < end and plausible(kind, texts[row][start:end]):
+                    spans[row].append((kind, start, end))
     return spans
 
 

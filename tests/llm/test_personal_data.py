@@ -55,6 +55,19 @@ def test_tagger_finds_held_out_cases_that_patterns_miss():
     assert right > 0.85 * sum(map(len, wanted)) and right > 0.9 * sum(map(len, seen))
 
 
+def test_words_before_tell_phone_numbers_without_gaps():
+    # All numbers are made up for the test.
+    rng = random.Random(8)
+    number = lambda: "0" + "".join(rng.choices("0123456789", k=9))
+
+    def share(contexts):
+        texts = [f"{prose(i, 12)} {context} {number()} {prose(100 + i, 12)}" for i in range(40) for context in contexts]
+        return np.mean([any(kind == 3 for kind, _, _ in spans) for spans in P.tagged_spans(P.default_tagger(), texts)])
+
+    assert share(["call", "phone:", "please call me at", "Telefon"]) > 0.8
+    assert share(["order", "invoice", "account", "Bestellung"]) < 0.2
+
+
 def test_spans_of_documents_and_masks(table):
     # All addresses and numbers are made up for the test.
     mixed = prose(1, 50) + " mail jo.li@site.example.org or call (017) 555-7713 now. " + prose(2, 50)
