@@ -7,8 +7,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regiostat.llm import (byte_bpe, class_language_model, decontamination, personal_data, quality_rules,
-                           simhash_duplicates, span_dedup, token_store, url_filter)
+from regiostat.llm import (byte_bpe, chunk_recipes, class_language_model, decontamination, importance_resampling,
+                           personal_data, quality_rules, simhash_duplicates, span_dedup, table_clustering,
+                           token_store, url_filter)
 from regiostat.session import scratch_path
 from regiostat.sources.tables import table_path
 
@@ -82,3 +83,22 @@ def class_language_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def personal_data_spans(spark: SparkSession, base_dir: str) -> DataFrame:
     """Find the personal data in every document."""
     return personal_data.find_personal_data(read(spark, base_dir, "documents"))
+
+
+def benchmark_like_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Draw a quarter of the documents, in proportion to how much their words look like the benchmark's."""
+    drawn = importance_resampling.resample(read(spark, base_dir, "documents"), read(spark, base_dir, "benchmark"))
+    return drawn.select("doc_id", "n_features", "weight", "score", "rank")
+
+
+def exact_copies(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Group documents that are equal but for white space, with a digest of what they share."""
+    return chunk_recipes.copy_groups(read(spark, base_dir, "documents"),
+                                     digests=[lambda text: F.sha2(text, 256).alias("text_sha256")])
+
+
+def embedding_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Put every embedding into one of eight clusters, with a digest of the cluster's centroid."""
+    found = table_clustering.cluster_vectors(read(spark, base_dir, "embeddings"))
+    return found.select("vec_id", "cluster", "distance", "cluster_inertia", "inertia",
+                        F.sha2(F.array_join("centroid", ","), 256).alias("centroid_sha256"))
