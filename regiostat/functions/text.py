@@ -58,9 +58,21 @@ def json_member_text(doc: Column, member: str) -> Column:
     return F.get_json_object(doc, f"$.{member}")
 
 
+def is_json(doc: Column) -> Column:
+    """True when the whole of ``doc`` is one valid JSON value.
+
+    Spark's JSON functions stop at the end of the first value. So the text is
+    read once between two marks in an array and once in an object: what could
+    close the one early is an error in the other.
+    """
+    in_array = F.json_array_length(F.concat(F.lit("[0,"), doc, F.lit(",0]"))) == 3
+    in_object = F.json_object_keys(F.concat(F.lit('{"a":'), doc, F.lit(',"b":0}'))) == F.array(F.lit("a"), F.lit("b"))
+    return F.coalesce(in_array & in_object, F.lit(False))
+
+
 def is_json_object(doc: Column) -> Column:
     """True when ``doc`` is valid JSON text holding an object."""
-    return F.json_object_keys(doc).isNotNull()
+    return F.json_object_keys(doc).isNotNull() & is_json(doc)
 
 
 def round_half_even(x: Column, places: int = 0) -> Column:

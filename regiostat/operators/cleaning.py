@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from regiostat.functions.text import (
     DECIMAL_TEXT,
     is_integer_text,
+    is_json,
     is_json_object,
     json_member_text,
     parse_locale_number,
@@ -213,8 +214,8 @@ def clean_places(place_feed: DataFrame, fetch_runs: DataFrame) -> DataFrame:
 
 def _strict_regiao_breach(regiao: F.Column) -> F.Column:
     """True when a place's region is neither empty nor an object with an integer id."""
-    text = strip_ws(regiao)
-    empty_value = regiao.isNull() | text.isin("null", '""', "[]")
+    empty_array = F.coalesce(F.json_array_length(regiao) == 0, F.lit(False)) & is_json(regiao)
+    empty_value = regiao.isNull() | strip_ws(regiao).isin("null", '""') | empty_array
     obj = is_json_object(regiao)
     rid = json_member_text(regiao, "id")
     bad_id = obj & rid.isNotNull() & ~is_integer_text(rid)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from regiostat.functions.stamps import file_stamp
 
-ARCHIVE_SCHEMA = "value string, dataset string, run_id long, name string, payload_id long"
+ARCHIVE_SCHEMA = "value string, dataset string, run_id long"
 
 
 def archive_rows(api_payloads: DataFrame, fetch_runs: DataFrame) -> DataFrame:
@@ -22,22 +22,28 @@ def archive_rows(api_payloads: DataFrame, fetch_runs: DataFrame) -> DataFrame:
 
 
 def write_archive(rows: DataFrame, path: str) -> None:
-    """Write each body as UTF-8 text, closed by a line end, under its dataset, run, name and payload id.
+    """Write each response as a UTF-8 text file of its own, in a folder for its dataset and run.
 
-    A response always has the same place, and only places being written are
-    replaced, so rewriting a run never stores a body twice.
+    The first line holds the response's name and payload id; the body follows
+    unchanged, closed by a line end. Writing a run again replaces its folders,
+    so none of its earlier files stay.
     """
-    (rows.select("body", "dataset", "run_id", "name", "payload_id")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("dataset", "run_id", "name", "payload_id").text(path))
+    heading = F.concat_ws(" ", "name", "payload_id")
+    (rows.select(F.concat_ws("\n", heading, "body").alias("value"), "dataset", "run_id")
+     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("maxRecordsPerFile", 1)
+     .partitionBy("dataset", "run_id").text(path))
 
 
 def read_archive(spark: SparkSession, path: str) -> DataFrame:
-    """The archived bodies, with the year, page and stamp that their names hold."""
+    """The archived bodies, with the id, year, page and stamp that their first lines hold."""
+    heading = F.substring_index("value", "\n", 1)
+
     def part(pattern: str):
-        return F.nullif(F.regexp_extract("name", pattern, 1), F.lit(""))
+        return F.nullif(F.regexp_extract(heading, pattern, 1), F.lit(""))
 
+    body = F.substr("value", F.char_length(heading) + 2, F.char_length("value") - F.char_length(heading) - 2)
     return spark.read.schema(ARCHIVE_SCHEMA).text(path, wholetext=True).select(
-        "payload_id", "run_id", "dataset", part(r"_(-?\d+)_p-?\d+").cast("int").alias("requested_year"),
-        part(r"_p(-?\d+)").cast("int").alias("page"), part(r"_(\d{8}_\d{6})\.json$").alias("stamp"),
-        F.expr("left(value, char_length(value) - 1)").alias("body"))
+        part(r" (-?\d+)$").cast("long").alias("payload_id"), "run_id", "dataset",
+        part(r"_(-?\d+)_p-?\d+_").cast("int").alias("requested_year"),
+        part(r"_p(-?\d+)_").cast("int").alias("page"), part(r"_(\d{8}_\d{6})\.json ").alias("stamp"),
+        body.alias("body"))

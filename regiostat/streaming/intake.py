@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from regiostat import schemas
+from regiostat.functions.stamps import whole_hour
 from regiostat.operators import facts
 from regiostat.operators.cleaning import RUN_TAGS, parsed_measure, ok_runs, MEASURE_COLUMNS
 from regiostat.operators.profiling import is_late
@@ -34,7 +35,7 @@ def measure_stream(spark: SparkSession, path: str, max_files_per_trigger: int |
 def hourly_partials(batch: DataFrame) -> DataFrame:
     """The distinct rows of one micro-batch with their hour of fetch time and whether they landed late."""
     return batch.dropDuplicates(["row_id"]).select(
-        F.date_trunc("hour", "fetched_at").alias("window_start"), "row_id",
+        whole_hour(F.col("fetched_at")).alias("window_start"), "row_id",
         is_late(F.col("landed_at"), F.col("fetched_at")).alias("late"))
 
 

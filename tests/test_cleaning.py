@@ -130,3 +130,15 @@ def test_run_guards_counts_failed_runs_too(spark):
     got = {r.run_id: (r.population_rows, r.gdp_rows, r.passes)
            for r in cleaning.run_guards(rows, runs).collect()}
     assert got == {1: (1, 1, True), 2: (1, 1, False), 3: (0, 0, False)}
+
+
+def test_only_whole_json_objects_give_a_region(spark):
+    runs = fx.fetch_runs(spark, [(i, "ok", i, 2024, 2023) for i in (1, 2, 3)])
+    feed = fx.place_feed(spark, [
+        (1, 1, 0, "11", "AA", "Um", "[ ]"), (2, 1, 1, "12", "AB", "Dois", ' {"id": 3} '),
+        (3, 2, 0, "11", "AA", "Um", '{"id": 3} x'), (4, 3, 0, "11", "AA", "Um", "[ ] x")])
+    rows, failed = cleaning.clean_places_strict_with_failures(feed, runs)
+    assert sorted((r.run_id, r.state_id, r.region_id) for r in rows.collect()) == [(1, 11, None), (1, 12, 3)]
+    assert sorted(map(tuple, failed.collect())) == [(2, 3), (3, 4)]
+    lenient = {(r.run_id, r.state_id): r.region_id for r in cleaning.clean_places(feed, runs).collect()}
+    assert lenient == {(1, 11): None, (1, 12): 3, (2, 11): None, (3, 11): None}
