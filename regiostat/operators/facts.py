@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from regiostat.functions.text import storage_decimal
 from regiostat.operators.cleaning import clean_measure_tagged
@@ -48,9 +49,35 @@ def run_place_measures(rows: DataFrame) -> DataFrame:
     )
 
 
+RUN_MEASURES = T.StructType([
+    T.StructField("run_id", T.LongType()), T.StructField("state_id", T.LongType()),
+    T.StructField("started_at", T.TimestampNTZType()), *[T.StructField(c, T.IntegerType()) for c in VINTAGE],
+    T.StructField("pop_value", T.DoubleType()), T.StructField("pop_pos", T.IntegerType()),
+    T.StructField("gdp_value", T.DoubleType()), T.StructField("gdp_pos", T.IntegerType())])
+
+
+def combine_run_measures(partials: DataFrame) -> DataFrame:
+    """Merge results of :func:`run_place_measures` for the same run and place: the largest position wins."""
+    return partials.groupBy("run_id", "state_id", "started_at", *VINTAGE).agg(
+        F.max_by("pop_value", "pop_pos").alias("pop_value"), F.max("pop_pos").alias("pop_pos"),
+        F.max_by("gdp_value", "gdp_pos").alias("gdp_value"), F.max("gdp_pos").alias("gdp_pos"))
+
+
+def _complete() -> F.Column:
+    return F.col("pop_pos").isNotNull() & F.col("gdp_pos").isNotNull()
+
+
+def without_overtaken_runs(per_run: DataFrame) -> DataFrame:
+    """Drop the runs older than a place's latest complete one: no later row can bring them back."""
+    order = F.struct("started_at", "run_id")
+    best = per_run.where(_complete()).groupBy("state_id", *VINTAGE).agg(F.max(order).alias("_best"))
+    return (per_run.join(best, ["state_id", *VINTAGE], "left")
+            .where(F.col("_best").isNull() | (order >= F.col("_best"))).select(*per_run.columns))
+
+
 def latest_from_run_measures(per_run: DataFrame) -> DataFrame:
     """Current fact per place and vintage from per-run measures: the latest complete run wins."""
-    complete = per_run.where(F.col("pop_pos").isNotNull() & F.col("gdp_pos").isNotNull())
+    complete = per_run.where(_complete())
     best = F.max_by(F.struct("run_id", "pop_value", "gdp_value"),
                     F.struct("started_at", "run_id")).alias("_b")
     population = F.col("_b.pop_value").try_cast("bigint")

@@ -16,6 +16,7 @@ from regiostat import schemas
 from regiostat.functions.stamps import file_stamp, iso_text
 from regiostat.operators import cleaning, clustering, dimensions, facts, indicators, profiling, reports, run_faults, warehouse
 from regiostat.plans import file_job
+from regiostat.plans.arrivals_job import ArrivalsLoad, fact_history as history_of_facts
 from regiostat.plans.model import FileModel
 from regiostat.plans.warehouse_job import LoadStopped, WarehouseLoad, run_warehouse_end_to_end
 from regiostat.schemas import VINTAGE
@@ -353,6 +354,31 @@ def load_warehouse(spark: SparkSession, base_dir: str, loaded_at: datetime = DEF
     return WarehouseLoad(spark, base_dir, scratch_path(spark, "warehouse"), loaded_at).run()
 
 
+def load_new_arrivals(spark: SparkSession, base_dir: str, cut: datetime = datetime(2025, 1, 1),
+                      first: datetime = datetime(2025, 1, 1), second: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    """Two loads of the warehouse: what arrived before ``cut``, then only what arrived since.
+
+    Returns the fact table after the second. Runs that strict cleaning refused
+    are reported in a table of their own.
+    """
+    load = ArrivalsLoad(spark, _inputs(spark, base_dir), scratch_path(spark, "arrivals"))
+    load.load(first, until=cut)
+    load.load(second)
+    written(load.failed_runs(), "failed-runs")
+    return load.facts()
+
+
+HISTORY_LOADS = (datetime(2024, 7, 1), datetime(2025, 1, 1), datetime(2025, 4, 1), datetime(2025, 8, 1))
+
+
+def fact_history(spark: SparkSession, base_dir: str, load_times: tuple[datetime, ...] = HISTORY_LOADS) -> DataFrame:
+    """Every figure and rank that the warehouse showed, from which load to which; the last load takes everything."""
+    load = ArrivalsLoad(spark, _inputs(spark, base_dir), scratch_path(spark, "arrivals"))
+    for at in load_times:
+        load.load(at, until=None if at == load_times[-1] else at)
+    return history_of_facts(load.store)
+
+
 def restart_failed_run(spark: SparkSession, base_dir: str, loaded_at: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
     """A load stopped after the dimensions, then started again with the same load time."""
     root = scratch_path(spark, "warehouse")

@@ -62,10 +62,6 @@ def start_hourly_intake(spark: SparkSession, source: str, out_dir: str, checkpoi
 
 # ----------------------------------------------------------- current facts
 
-PARTIAL_SCHEMA = ("run_id long, state_id long, started_at timestamp_ntz, population_year int, "
-                  "gdp_year int, pop_value double, pop_pos int, gdp_value double, gdp_pos int")
-
-
 def run_partials(batch: DataFrame, fetch_runs: DataFrame) -> DataFrame:
     """Per run and place: the last population and GDP record seen in one micro-batch."""
     rows = batch.dropDuplicates(["row_id"]).join(ok_runs(fetch_runs), "run_id")
@@ -75,13 +71,6 @@ def run_partials(batch: DataFrame, fetch_runs: DataFrame) -> DataFrame:
     return facts.run_place_measures(valid)
 
 
-def combine_partials(partials: DataFrame) -> DataFrame:
-    """Merge per-batch partials of the same run and place: the largest position wins."""
-    return partials.groupBy("run_id", "state_id", "started_at", *VINTAGE).agg(
-        F.max_by("pop_value", "pop_pos").alias("pop_value"), F.max("pop_pos").alias("pop_pos"),
-        F.max_by("gdp_value", "gdp_pos").alias("gdp_value"), F.max("gdp_pos").alias("gdp_pos"))
-
-
 class CurrentFactsStream:
     """Keeps the current facts table up to date as measure records land."""
 
@@ -92,14 +81,14 @@ class CurrentFactsStream:
         self.store = TableStore(spark, f"{self.out_dir}/tables")
 
     def partials(self) -> DataFrame:
-        return self.spark.read.schema(PARTIAL_SCHEMA).parquet(f"{self.out_dir}/partials")
+        return self.spark.read.schema(facts.RUN_MEASURES).parquet(f"{self.out_dir}/partials")
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         part = run_partials(batch, self.fetch_runs)
         part.write.mode("overwrite").parquet(f"{self.out_dir}/partials/batch_id={batch_id}")
         touched = part.select("state_id", *VINTAGE).distinct()
         fresh = facts.latest_from_run_measures(
-            combine_partials(self.partials().join(touched, ["state_id", *VINTAGE], "left_semi")))
+            facts.combine_run_measures(self.partials().join(touched, ["state_id", *VINTAGE], "left_semi")))
         if self.store.exists("facts"):
             current = self.store.read("facts")
             merged = current.join(touched, ["state_id", *VINTAGE], "left_anti").unionByName(fresh)
