@@ -354,6 +354,11 @@ def load_warehouse(spark: SparkSession, base_dir: str, loaded_at: datetime = DEF
     return WarehouseLoad(spark, base_dir, scratch_path(spark, "warehouse"), loaded_at).run()
 
 
+def preview_warehouse_load(spark: SparkSession, base_dir: str, loaded_at: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
+    """Which stored facts a load would change, add, hold back or leave alone."""
+    return WarehouseLoad(spark, base_dir, scratch_path(spark, "warehouse"), loaded_at).preview()
+
+
 def load_new_arrivals(spark: SparkSession, base_dir: str, cut: datetime = datetime(2025, 1, 1),
                       first: datetime = datetime(2025, 1, 1), second: datetime = DEFAULT_LOAD_TIME) -> DataFrame:
     """Two loads of the warehouse: what arrived before ``cut``, then only what arrived since.

@@ -94,3 +94,26 @@ def test_a_stopped_load_resumes_with_the_next_table(spark, small_dir, tmp_path):
     files = read_csv(spark, f"{tmp_path}/parts/processed/places", schemas.PLACES)
     assert sorted(map(str, files.collect())) == sorted(map(str, again.stored("places").collect()))
     assert again.store.read("failed_runs").columns == ["run_id", "source", "record_id", "empty_measures"]
+
+
+def test_preview_names_the_fate_of_every_fact(spark):
+    from decimal import Decimal as D
+    stored = spark.createDataFrame(
+        [(s, s, 2024, 2023, 1, D("1.00"), None, 1, 0, "p", T1) for s in (1, 2, 3, 4)], schemas.FACT_STORE)
+    batch = _batch(spark, [(2, 1, D("1.00"), None, 1, 3, "other"), (3, 1, D("1.00"), D("2.00"), 1, 0, "p"),
+                           (4, 9, D("9.00"), None, 1, 0, "p"), (5, 7, None, None, None, 0, "p")])
+    held = spark.createDataFrame([(4, 2024, 2023)], "state_id long, population_year int, gdp_year int")
+    rows = {r.state_id: r for r in warehouse.preview_load(stored, batch, held).collect()}
+    assert {s: r.change for s, r in rows.items()} == {1: "untouched", 2: "same", 3: "update", 4: "held_back", 5: "insert"}
+    assert tuple(rows[3])[4:] == (1, 1, D("1.00"), D("1.00"), None, D("2.00"), 1, 1)
+    assert rows[5].old_population is None and rows[5].new_population == 7
+
+
+def test_after_a_load_nothing_is_left_to_change(spark, small_dir, tmp_path):
+    load = WarehouseLoad(spark, small_dir, f"{tmp_path}/w", T1)
+    before = {r["change"]: r["count"] for r in load.preview().groupBy("change").count().collect()}
+    assert before["insert"] > 0 and before["update"] > 0 and not load.store.exists("facts")
+    facts = load.run()
+    after = {r["change"]: r["count"] for r in load.preview().groupBy("change").count().collect()}
+    assert set(after) <= {"same", "held_back", "untouched"} and after.get("held_back") == before.get("held_back")
+    assert facts.count() == load.model.inputs.fact_store.count() + before["insert"]
