@@ -90,7 +90,7 @@ def _groups(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[int, np.ndarray
 
 def _distances(z: np.ndarray, centres: np.ndarray) -> np.ndarray:
     """Squared distances, rows x starts x k; a missing centre is infinitely far."""
-    d = ((z[:, None, None, :] - centres) ** 2).sum(axis=-1)
+    d = sum((z[:, j, None, None] - centres[..., j]) ** 2 for j in range(DIMS))
     return np.where(np.isnan(d), np.inf, d)
 
 
@@ -157,39 +157,39 @@ def _sum_clusters(centres: dict[int, tuple[np.ndarray, np.ndarray]]) -> Callable
     return add_up
 
 
-def _seed_centres(points: DataFrame, ks: dict[int, int], starts: int, seed: int) -> dict[int, np.ndarray]:
-    """k-means++ centres of every group, starts x k x features; NaN where places are too few."""
-    centres = {key: np.full((starts, k, DIMS), np.nan) for key, k in ks.items()}
-    for step in range(max(ks.values())):
-        open_groups = {key: c for key, c in centres.items() if ks[key] > step}
+def _seed_centres(points: DataFrame, sizes: dict[int, np.ndarray], seed: int) -> dict[int, np.ndarray]:
+    """k-means++ centres of every group, starts x largest k x features; NaN where a start has no such centre."""
+    centres = {key: np.full((len(ks), ks.max(), DIMS), np.nan) for key, ks in sizes.items()}
+    for step in range(max(ks.max() for ks in sizes.values())):
+        open_groups = {key: c for key, c in centres.items() if sizes[key].max() > step}
         drawn = (points.mapInArrow(_draw_centres(open_groups, step, seed),
                                    "_key long, _start int, drawn array<double>")
                  .groupBy("_key", "_start").agg(F.min("drawn").alias("drawn")).collect())
         for r in drawn:
-            centres[r["_key"]][r["_start"], step] = r["drawn"][1:]
+            if sizes[r["_key"]][r["_start"]] > step:
+                centres[r["_key"]][r["_start"], step] = r["drawn"][1:]
     return centres
 
 
-def kmeans_best_of_starts(points: DataFrame, ks: dict[int, int], starts: int = DEFAULT_STARTS,
-                          seed: int = DEFAULT_SEED, max_rounds: int = MAX_ROUNDS
-                          ) -> dict[int, list[tuple[list[float], int]]]:
-    """Best-of-``starts`` k-means per group: ``{key: [(centre, rows), ...]}``.
+def fit_starts(points: DataFrame, sizes: dict[int, np.ndarray], seed: int = DEFAULT_SEED,
+               max_rounds: int = MAX_ROUNDS) -> dict[int, tuple[np.ndarray, np.ndarray, np.ndarray]]:
+    """k-means from every start of every group: ``{key: (centres, rows, cost)}``, each by start.
 
     ``points`` has columns ``_key`` and ``_id`` (long) and the z-scores
-    ``_z0``..``_z2``; ``ks`` gives k per key. A start is done when none of its
-    centres moves. An empty cluster moves to the row farthest from its centre,
-    so fewer than k clusters are left only where fewer places differ. Raises
-    ``RuntimeError`` if a start still moves after ``max_rounds``.
+    ``_z0``..``_z2``; ``sizes`` gives per key the number of clusters of each
+    start. All starts share the passes over the points. A start is done when
+    none of its centres moves. An empty cluster moves to the row farthest from
+    its centre, so fewer clusters are left only where fewer places differ.
+    Raises ``RuntimeError`` if a start still moves after ``max_rounds``.
     """
-    centres = _seed_centres(points, ks, starts, seed)
-    moving = {key: set(range(starts)) for key in ks}
-    cost = {key: np.full(starts, np.inf) for key in ks}
-    counts = {key: np.zeros((starts, k)) for key, k in ks.items()}
+    centres = _seed_centres(points, sizes, seed)
+    moving = {key: set(range(len(ks))) for key, ks in sizes.items()}
+    cost = {key: np.full(len(ks), np.inf) for key, ks in sizes.items()}
+    counts = {key: np.zeros((len(ks), ks.max()), np.int64) for key, ks in sizes.items()}
     for _ in range(max_rounds):
         numbers = {key: np.array(sorted(left)) for key, left in moving.items() if left}
         if not numbers:
-            return {key: [(c.tolist(), int(n)) for c, n in zip(centres[key][best], counts[key][best]) if n]
-                    for key, best in ((key, int(cost[key].argmin())) for key in ks)}
+            return {key: (centres[key], counts[key], cost[key]) for key in sizes}
         sums = (points.mapInArrow(
                     _sum_clusters({key: (left, centres[key][left]) for key, left in numbers.items()}),
                     "_key long, _start int, _cluster int, n double, cost double, "
@@ -207,7 +207,7 @@ def kmeans_best_of_starts(points: DataFrame, ks: dict[int, int], starts: int = D
                 new[r["_cluster"]] = [r[f"s{j}"] / r["n"] for j in range(DIMS)]
                 counts[key][start, r["_cluster"]] = r["n"]
             cost[key][start] = sum(r["cost"] for r in rows)
-            empty = np.flatnonzero(counts[key][start] == 0)
+            empty = np.flatnonzero(counts[key][start, :sizes[key][start]] == 0)
             far = max(r["far"] for r in rows)
             if empty.size and far[0] > SAME_PLACE:
                 new[empty[0]] = far[1:]
@@ -217,6 +217,20 @@ def kmeans_best_of_starts(points: DataFrame, ks: dict[int, int], starts: int = D
     raise RuntimeError(f"k-means centres still move after {max_rounds} rounds")
 
 
+def _clusters_of(fitted: tuple[np.ndarray, np.ndarray, np.ndarray], start: int) -> list[tuple[list[float], int]]:
+    """Centre and number of rows of each cluster of one start."""
+    centres, rows, _ = fitted
+    return [(c.tolist(), int(n)) for c, n in zip(centres[start], rows[start]) if n]
+
+
+def kmeans_best_of_starts(points: DataFrame, ks: dict[int, int], starts: int = DEFAULT_STARTS,
+                          seed: int = DEFAULT_SEED, max_rounds: int = MAX_ROUNDS
+                          ) -> dict[int, list[tuple[list[float], int]]]:
+    """Best-of-``starts`` k-means per group: ``{key: [(centre, rows), ...]}``; ``ks`` gives k per key."""
+    fitted = fit_starts(points, {key: np.full(starts, k) for key, k in ks.items()}, seed, max_rounds)
+    return {key: _clusters_of(found, int(found[2].argmin())) for key, found in fitted.items()}
+
+
 def _nearest(k: int) -> Column:
     """Number of the centre in ``_c`` nearest to the row's z-scores; the lower number wins ties."""
     def to_centre(i: int) -> Column:
@@ -245,6 +259,18 @@ def _positions(clusters: list[tuple[list[float], int]], k: int) -> tuple[list[fl
     return flat, first, further
 
 
+def _points(facts: DataFrame, g: list[str], id_col: str) -> tuple[list, list[T.StructField], DataFrame]:
+    """Count and moments of each group's complete rows, their fields, and the z-scores of these rows by group number."""
+    stats = facts.where(_valid()).groupBy(*g).agg(F.count(F.lit(1)).alias("_n"), *_moments()).collect()
+    stat_fields = [*[facts.schema[c] for c in g], T.StructField("_n", T.LongType()),
+                   *[T.StructField(f"_{m}{i}", T.DoubleType()) for m in "ms" for i in range(DIMS)]]
+    numbered = facts.sparkSession.createDataFrame([(*r, key) for key, r in enumerate(stats)],
+                                                  T.StructType([*stat_fields, T.StructField("_key", T.LongType())]))
+    points = (facts.where(_valid()).join(F.broadcast(numbered), g)
+              .select("_key", F.col(id_col).cast("long").alias("_id"), *[_z_score(j).alias(f"_z{j}") for j in range(DIMS)]))
+    return stats, stat_fields, points
+
+
 def assign_profiles(facts: DataFrame, group_cols: Sequence[str], id_col: str = "state_id",
                     k: int = DEFAULT_K, starts: int = DEFAULT_STARTS, seed: int = DEFAULT_SEED
                     ) -> DataFrame:
@@ -257,18 +283,12 @@ def assign_profiles(facts: DataFrame, group_cols: Sequence[str], id_col: str = "
     """
     g = list(group_cols)
     spark = facts.sparkSession
-    stats = facts.where(_valid()).groupBy(*g).agg(F.count(F.lit(1)).alias("_n"), *_moments()).collect()
-    stat_fields = [*[facts.schema[c] for c in g], T.StructField("_n", T.LongType()),
-                   *[T.StructField(f"_{m}{i}", T.DoubleType()) for m in "ms" for i in range(DIMS)]]
+    stats, stat_fields, points = _points(facts, g, id_col)
     ks = {key: min(k, r["_n"]) for key, r in enumerate(stats) if r["_n"] >= 2}
     zs = [_z_score(j).alias(f"_z{j}") for j in range(DIMS)]
     fitted = {}
     if ks:
-        numbered = spark.createDataFrame([(*r, key) for key, r in enumerate(stats)],
-                                         T.StructType([*stat_fields, T.StructField("_key", T.LongType())]))
-        points = (facts.where(_valid()).join(F.broadcast(numbered), g)
-                  .select("_key", F.col(id_col).cast("long").alias("_id"), *zs)
-                  .persist(StorageLevel.MEMORY_AND_DISK))
+        points.persist(StorageLevel.MEMORY_AND_DISK)
         clusters = kmeans_best_of_starts(points, ks, starts, seed)
         points.unpersist()
         fitted = {key: _positions(found, ks[key]) for key, found in clusters.items()}
@@ -295,6 +315,39 @@ def assign_profiles(facts: DataFrame, group_cols: Sequence[str], id_col: str = "
     return placed.select(*facts.columns, cluster.alias("cluster"), profile.alias("cluster_profile"))
 
 
+PROFILE_COUNTS = T.StructType([
+    *[T.StructField(c, T.IntegerType()) for c in (*VINTAGE, "k", "cluster")], T.StructField("members", T.LongType()),
+    *[T.StructField(c, T.DoubleType()) for c in (*Z_COLUMNS, "cost")]])
+
+
+def choose_profile_count(latest: DataFrame, largest: int = 8, starts: int = DEFAULT_STARTS,
+                         seed: int = DEFAULT_SEED) -> DataFrame:
+    """How well 1 to ``largest`` profiles fit each vintage: every group's size and mean z-scores, and the total cost.
+
+    All numbers of profiles and all their starts advance in the same passes
+    over the places. Groups are numbered from the poorest. Where fewer places
+    differ than there are groups, equal places are spread over several.
+    """
+    stats, _, points = _points(latest, list(VINTAGE), "state_id")
+    sizes = {key: np.repeat(np.arange(1, min(largest, r["_n"]) + 1), starts) for key, r in enumerate(stats)}
+    rows = []
+    if sizes:
+        points.persist(StorageLevel.MEMORY_AND_DISK)
+        fitted = fit_starts(points, sizes, seed)
+        points.unpersist()
+        for key, found in fitted.items():
+            for k in range(1, sizes[key].max() + 1):
+                best = min(np.flatnonzero(sizes[key] == k), key=lambda start: found[2][start])
+                groups = sorted(_clusters_of(found, best), key=lambda c: c[0][DIMS - 1])
+                while len(groups) < k:      # only equal places are left in each group
+                    i = next(i for i, (_, n) in enumerate(groups) if n > 1)
+                    centre, n = groups[i]
+                    groups[i:i + 1] = [(centre, 1), (centre, n - 1)]
+                rows += [(stats[key][VINTAGE[0]], stats[key][VINTAGE[1]], int(k), i, n, *centre, float(found[2][best]))
+                         for i, (centre, n) in enumerate(groups)]
+    return latest.sparkSession.createDataFrame(rows, PROFILE_COUNTS)
+
+
 def cluster_places(ranked_latest: DataFrame, k: int = DEFAULT_K) -> DataFrame:
     """Rank and profile of every current fact, clustered per vintage."""
     out = assign_profiles(ranked_latest, VINTAGE, "state_id", k)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from regiostat import schemas
 from regiostat.functions.stamps import file_stamp, iso_text
 from regiostat.operators import cleaning, clustering, dimensions, facts, indicators, profiling, reports, run_faults, warehouse
-from regiostat.plans import file_job
+from regiostat.plans import file_job, years_job
 from regiostat.plans.arrivals_job import ArrivalsLoad, fact_history as history_of_facts
 from regiostat.plans.model import FileModel
 from regiostat.plans.warehouse_job import LoadStopped, WarehouseLoad, run_warehouse_end_to_end
@@ -153,6 +153,12 @@ def cluster_profiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return clustering.cluster_profiles(FileModel(spark, base_dir).clustered)
 
 
+def choose_profile_count(spark: SparkSession, base_dir: str, largest: int = 8) -> DataFrame:
+    """How well one to ``largest`` profiles fit each vintage."""
+    m = FileModel(spark, base_dir)
+    return clustering.choose_profile_count(m.keep(m.latest_facts, "facts"), largest)
+
+
 # ---------------------------------------------------------------- dimensions
 
 def current_places(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -295,6 +301,22 @@ def archive_raw_payloads(spark: SparkSession, base_dir: str) -> DataFrame:
     return archive.read_archive(spark, path)
 
 
+def indicators_for_years(spark: SparkSession, base_dir: str, population_year: int = 2024,
+                         gdp_year: int = 2023) -> DataFrame:
+    """Archive the responses by dataset and year, then build and export the indicators of two chosen years.
+
+    Pages that failed or can't be read are reported in a table of their own.
+    """
+    i = _inputs(spark, base_dir)
+    path = scratch_path(spark, "responses")
+    archive.write_responses(i.api_payloads, path)
+    responses = archive.read_responses(spark, path, {"population": population_year, "gdp": gdp_year})
+    written(years_job.failed_responses(responses), "failed-responses")
+    table = written(years_job.indicators_for_years(responses, i.fetch_runs, population_year, gdp_year), "indicators")
+    years_job.export(table, scratch_path(spark, "years-out"))
+    return table
+
+
 def transform_run(spark: SparkSession, base_dir: str) -> DataFrame:
     from regiostat.plans.transform_job import transform_archived_runs
     return transform_archived_runs(spark, base_dir, scratch_path(spark, "runs"))

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from regiostat import schemas
 from regiostat.functions.stamps import file_stamp
 
 ARCHIVE_SCHEMA = "value string, dataset string, run_id long"
@@ -47,3 +48,17 @@ def read_archive(spark: SparkSession, path: str) -> DataFrame:
         part(r"_(-?\d+)_p-?\d+_").cast("int").alias("requested_year"),
         part(r"_p(-?\d+)_").cast("int").alias("page"), part(r"_(\d{8}_\d{6})\.json ").alias("stamp"),
         body.alias("body"))
+
+
+def write_responses(api_payloads: DataFrame, path: str) -> None:
+    """Write all responses in folders for their dataset and requested year, so that a scan skips other years."""
+    api_payloads.write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy("dataset", "requested_year").parquet(path)
+
+
+def read_responses(spark: SparkSession, path: str, years: dict[str, int]) -> DataFrame:
+    """Archived responses: of the datasets in ``years`` only those for that year, of all others every one."""
+    chosen = ~F.col("dataset").isin(*years)
+    for dataset, year in years.items():
+        chosen = chosen | ((F.col("dataset") == dataset) & (F.col("requested_year") == year))
+    return spark.read.schema(schemas.API_PAYLOADS).parquet(path).where(chosen).select(*schemas.API_PAYLOADS.names)
