@@ -5,6 +5,7 @@ from __future__ import annotations
 import itertools
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
@@ -45,6 +46,15 @@ def pieces(batches: Iterable[pa.RecordBatch], column: str,
             yield batch.slice(start)
 
 
+def bytes_and_offsets(values: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all values in a row, and where each value begins and the last one ends."""
+    offsets = np.frombuffer(values.buffers()[1], np.int32)[values.offset:values.offset + len(values) + 1]
+    if not len(values) or offsets[0] == offsets[-1]:
+        return np.empty(0, np.uint8), np.zeros(len(values) + 1, np.int64)
+    data = np.frombuffer(values.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
+    return data, offsets.astype(np.int64) - offsets[0]
+
+
 def map_texts(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch]],
               schema: str, column: str = "text") -> DataFrame:
     """Apply a function of Arrow batches to ``df``; ``make`` prepares it once per task."""

@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from regiostat.llm.common import pieces, text_bytes, written
+from regiostat.llm.common import bytes_and_offsets, pieces, text_bytes, written
 
 BUCKETS = 10_000
 # Words whose features are formed together inside a task.
@@ -48,18 +48,9 @@ def _crc_table() -> np.ndarray:
 CRC_TABLE = _crc_table()
 
 
-def _bytes_and_offsets(values: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of all values in a row, and where each value begins and the last one ends."""
-    offsets = np.frombuffer(values.buffers()[1], np.int32)[values.offset:values.offset + len(values) + 1]
-    if not len(values) or offsets[0] == offsets[-1]:
-        return np.empty(0, np.uint8), np.zeros(len(values) + 1, np.int64)
-    data = np.frombuffer(values.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
-    return data, offsets.astype(np.int64) - offsets[0]
-
-
 def crc32_of(values: pa.BinaryArray) -> np.ndarray:
     """CRC-32 of every value: a matrix for each length, all its checksums updated column by column."""
-    data, offsets = _bytes_and_offsets(values)
+    data, offsets = bytes_and_offsets(values)
     lengths = np.diff(offsets)
     found = np.zeros(len(values), np.uint32)
     by_length = np.argsort(lengths, kind="stable")
@@ -80,7 +71,7 @@ def crc32_of(values: pa.BinaryArray) -> np.ndarray:
 
 def split_words(texts: pa.BinaryArray) -> tuple[pa.BinaryArray, np.ndarray]:
     """All words of all texts, and the number of the text that each word is from."""
-    data, offsets = _bytes_and_offsets(texts)
+    data, offsets = bytes_and_offsets(texts)
     if not data.size:
         return pa.array([], pa.binary()), np.empty(0, np.int64)
     folded = np.frombuffer(data.tobytes().translate(WORD_BYTES), np.uint8)

@@ -22,6 +22,7 @@ import functools
 import math
 import os
 import uuid
+from collections.abc import Collection
 from dataclasses import dataclass
 
 import numpy as np
@@ -33,36 +34,21 @@ from pyspark.sql import types as T
 
 from regiostat.llm.common import pieces, schema_with, text_bytes
 from regiostat.llm.perfect_hash import PerfectHash, mixed
+from regiostat.llm.word_encoder import WordEncoder
 
-CACHED_WORDS = 400_000
+# Text encoded together; larger pieces repeat fewer words.
+ENCODED_BYTES = 12 << 20
 KEYS_PER_BUCKET = 200_000
 BUCKET_SEED, FINGERPRINT_SEED = 1001, 1002
 PLACES = "doc_id long, part int, shard string, offset long, n_tokens long"
+INDEX = ("bucket int, n_buckets int, hash binary, fingerprints array<int>, shards array<string>, "
+         "shard_of array<int>, offsets array<long>, sizes array<long>")
 
 
-@functools.lru_cache(maxsize=2)
-def _tokenizer(definition: str):
-    from tokenizers import Tokenizer
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    tokenizer = Tokenizer.from_str(definition)
-    tokenizer.encode_special_tokens = True  # such strings in a text are ordinary text
-    return tokenizer, {}
-
-
-def encode_words(definition: str, texts: list[bytes], dtype: str) -> list[bytes]:
-    """Ids of texts under a vocabulary that drops white space, so each word is encoded once and remembered."""
-    tokenizer, known = _tokenizer(definition)
-    split = [t.split() for t in texts]
-    needed = set().union(*split)
-    if len(known) > CACHED_WORDS:
-        for word in known.keys() - needed:
-            del known[word]
-    new = list(needed.difference(known))
-    for start in range(0, len(new), 20_000):
-        part = new[start:start + 20_000]
-        found = tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False)
-        known.update((w, np.array(e.ids, dtype).tobytes()) for w, e in zip(part, found))
-    return [b"".join(map(known.__getitem__, words)) for words in split]
+@functools.lru_cache(maxsize=1)
+def _encoder(definition: str, dtype: str) -> WordEncoder:
+    """The encoder of this worker, which keeps what it remembers from task to task."""
+    return WordEncoder(definition, dtype)
 
 
 @dataclass(frozen=True)
@@ -77,7 +63,8 @@ class TokenStore:
         return self.spark.read.parquet(f"{self.path}/places")
 
     def index(self) -> DataFrame:
-        return self.spark.read.parquet(f"{self.path}/index")
+        """The index; a filter on ``bucket`` reads only these buckets' folders."""
+        return self.spark.read.schema(INDEX).parquet(f"{self.path}/index")
 
 
 def write_tokens(docs: DataFrame, definition: str, end_id: int, path: str) -> TokenStore:
@@ -89,8 +76,9 @@ def write_tokens(docs: DataFrame, definition: str, end_id: int, path: str) -> To
     of them. Rows without a doc_id have no key and are refused. An empty table
     gives an empty store. Further columns are not read.
     """
+    from tokenizers import Tokenizer
     spark = docs.sparkSession
-    size = _tokenizer(definition)[0].get_vocab_size()
+    size = Tokenizer.from_str(definition).get_vocab_size()
     width = 2 if max(size, end_id + 1) <= 1 << 16 else 4
     dtype = f"<u{width}"
     end = np.array([end_id], dtype).tobytes()
@@ -105,9 +93,10 @@ def write_tokens(docs: DataFrame, definition: str, end_id: int, path: str) -> To
         store, at = pafs.FileSystem.from_uri(name)
         store.create_dir(os.path.dirname(at))
         offset = 0
+        encoder = _encoder(shared.value, dtype)
         with store.open_output_stream(at) as out:
-            for batch in pieces(batches, "text"):
-                encoded = [ids + end for ids in encode_words(shared.value, batch.column("text").to_pylist(), dtype)]
+            for batch in pieces(batches, "text", ENCODED_BYTES):
+                encoded = [ids + end for ids in encoder.encode(batch.column("text"))]
                 out.write(b"".join(encoded))
                 sizes = np.array([len(e) // width for e in encoded], np.int64)
                 starts = offset + np.cumsum(sizes) - sizes
@@ -118,7 +107,7 @@ def write_tokens(docs: DataFrame, definition: str, end_id: int, path: str) -> To
 
     ordered.mapInArrow(write, PLACES).write.parquet(f"{path}/places")
     store = TokenStore(spark, path, width)
-    build_index(store.places()).write.parquet(f"{path}/index")
+    build_index(store.places()).write.partitionBy("bucket").parquet(f"{path}/index")
     return store
 
 
@@ -145,8 +134,7 @@ def build_index(places: DataFrame) -> DataFrame:
             "sizes": whole(rows["n_tokens"].to_numpy(), pa.int64())})
 
     return with_bucket(first.select("doc_id", "at.*"), buckets).groupBy("bucket").applyInArrow(
-        build, "bucket int, n_buckets int, hash binary, fingerprints array<int>, shards array<string>, "
-               "shard_of array<int>, offsets array<long>, sizes array<long>")
+        build, INDEX)
 
 
 def with_bucket(keys: DataFrame, buckets: int) -> DataFrame:
@@ -160,13 +148,14 @@ def with_bucket(keys: DataFrame, buckets: int) -> DataFrame:
     return keys.mapInArrow(spread, schema_with(keys, "bucket", T.IntegerType()))
 
 
-def locate(keys: DataFrame, store: TokenStore) -> DataFrame:
+def locate(keys: DataFrame, store: TokenStore, index: DataFrame | None = None) -> DataFrame:
     """``doc_id``, ``shard``, ``offset`` and ``n_tokens`` of the keys that the index holds, one slot read for each.
 
+    This serves many keys at once and reads the whole index, or ``index`` in its place; see :func:`fetch` for few.
     Keys that are not stored give no row; of those, one in four billion would
     pass for a stored one by its fingerprint.
     """
-    index = store.index()
+    index = store.index() if index is None else index
     row = index.select("n_buckets").first()
     if row is None:
         return store.places().select("doc_id", "shard", "offset", "n_tokens").limit(0)
@@ -190,6 +179,16 @@ def locate(keys: DataFrame, store: TokenStore) -> DataFrame:
         look_up, "doc_id long, shard string, offset long, n_tokens long")
 
 
+def fetch(store: TokenStore, doc_ids: Collection[int]) -> DataFrame:
+    """The stored ``ids`` of a few documents; reads only their buckets of the index and their places in the shards."""
+    row = store.index().select("n_buckets").first()
+    keys = np.array(sorted(set(doc_ids)), np.int64)
+    buckets = mixed(keys, BUCKET_SEED) % np.uint64(row.n_buckets if row else 1)
+    index = store.index().where(F.col("bucket").isin(*np.unique(buckets).tolist()))
+    asked = store.spark.createDataFrame([(key,) for key in keys.tolist()], "doc_id long")
+    return read_ids(locate(asked, store, index), store)
+
+
 def read_ids(located: DataFrame, store: TokenStore) -> DataFrame:
     """Add ``ids`` (binary, little-endian unsigned 32-bit) read from the shards at the located places.
 
