@@ -15,10 +15,11 @@ import os
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from regiostat.llm.common import map_texts, text_bytes
+from regiostat.llm.common import Memory, map_texts, text_bytes
 
 # How a text is split before merging: contractions, letters, numbers, other signs, white space.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -28,12 +29,14 @@ DOUBTFUL_SPACES = tuple(c.encode() for c in "\x1c\x1d\x1e\x1f\x85")
 
 
 def read_ranks(spark: SparkSession, path: str) -> dict[bytes, int]:
-    """The token table of a rank file, read through Spark so the path may be remote.
+    """The token table of a rank file, opened by the driver alone, so executors need not reach it.
 
     A vocabulary is a fixed, small file (under a megabyte here).
     """
-    lines = (line for row in spark.read.text(path).collect() if (line := row.value.split()))
-    return {base64.b64decode(token): int(rank) for token, rank in lines}
+    files, at = pafs.FileSystem.from_uri(path)
+    with files.open_input_file(at) as file:
+        lines = file.read().splitlines()
+    return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, filter(None, lines))}
 
 
 def _printable_bytes() -> list[str]:
@@ -73,7 +76,7 @@ class ChunkEncoder:
 
     def __init__(self, tokenizer):
         import re
-        self.tokenizer, self.known = tokenizer, {}
+        self.tokenizer, self.known = tokenizer, Memory(CACHED_CHUNKS)
         self.chunks = re.compile(r"\s*\S+|\s+").findall
 
     def _ids(self, texts: list[str]) -> list[bytes]:
@@ -83,13 +86,12 @@ class ChunkEncoder:
     def encode(self, texts: list[bytes]) -> list[bytes]:
         split = [[t.decode()] if any(map(t.__contains__, DOUBTFUL_SPACES)) else self.chunks(t.decode())
                  for t in texts]
-        if len(self.known) > CACHED_CHUNKS:
-            self.known.clear()
-        new = list(set().union(*split).difference(self.known))
+        new = self.known.missing(set().union(*split))
+        known = self.known.recent
         for start in range(0, len(new), 20_000):
             part = new[start:start + 20_000]
-            self.known.update(zip(part, self._ids(part)))
-        return [b"".join(map(self.known.__getitem__, chunks)) for chunks in split]
+            known.update(zip(part, self._ids(part)))
+        return [b"".join(map(known.__getitem__, chunks)) for chunks in split]
 
 
 @functools.lru_cache(maxsize=2)

@@ -55,6 +55,28 @@ def bytes_and_offsets(values: pa.BinaryArray) -> tuple[np.ndarray, np.ndarray]:
     return data, offsets.astype(np.int64) - offsets[0]
 
 
+class Memory:
+    """What a worker has worked out for each text; keeps at least the ``size`` last used texts, and about twice as many."""
+
+    def __init__(self, size: int):
+        self.size = size
+        self.recent: dict = {}
+        self.older: dict = {}
+
+    def missing(self, wanted: set) -> list:
+        """Make room and return those of ``wanted`` that are not remembered; afterwards ``recent`` has the others."""
+        if len(self.recent) > self.size:
+            self.recent, self.older = {}, self.recent
+        new = []
+        for text in wanted.difference(self.recent):
+            known = self.older.get(text)
+            if known is None:
+                new.append(text)
+            else:
+                self.recent[text] = known
+        return new
+
+
 def map_texts(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], pa.RecordBatch]],
               schema: str, column: str = "text") -> DataFrame:
     """Apply a function of Arrow batches to ``df``; ``make`` prepares it once per task."""

@@ -19,7 +19,7 @@ import numpy as np
 import pyarrow as pa
 import regex
 
-from regiostat.llm.common import bytes_and_offsets
+from regiostat.llm.common import Memory, bytes_and_offsets
 
 CACHED = 300_000
 SPACE, LETTER, DIGIT, SIGN, OTHER = range(5)
@@ -28,27 +28,6 @@ PLAIN_WORD = re.compile("[!-~À-ÖØ-öø-ÿ]+")
 NORMALISER = [{"type": "NFC"}, {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "}, {"type": "Lowercase"}]
 
 
-class Memory:
-    """Encoded texts by text; keeps at least the ``CACHED`` last used ones and at most a few times as many."""
-
-    def __init__(self):
-        self.recent: dict = {}
-        self.older: dict = {}
-
-    def missing(self, wanted: set) -> list:
-        """Make room and return those of ``wanted`` that are not remembered; afterwards ``recent`` has the others."""
-        if len(self.recent) > CACHED:
-            self.recent, self.older = {}, self.recent
-        new = []
-        for text in wanted.difference(self.recent):
-            known = self.older.get(text)
-            if known is None:
-                new.append(text)
-            else:
-                self.recent[text] = known
-        return new
-
-
 def piece_pattern(definition: dict) -> regex.Pattern | None:
     """The split pattern of a file that lower-cases text and keeps what the pattern matches; None for other files."""
     steps = (definition.get("pre_tokenizer") or {}).get("pretokenizers", [])
@@ -114,7 +93,7 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         content = json.loads(definition)
         self.dtype = np.dtype(dtype)
-        self.units, self.pieces = Memory(), Memory()
+        self.units, self.pieces = Memory(CACHED), Memory(CACHED)
         self.whole = Tokenizer.from_str(definition)
         self.pattern = piece_pattern(content)
         if self.pattern:
