@@ -37,7 +37,7 @@ from regiostat.llm.perfect_hash import PerfectHash, mixed
 from regiostat.llm.word_encoder import WordEncoder
 
 # Text encoded together; larger pieces repeat fewer words.
-ENCODED_BYTES = 12 << 20
+ENCODED_BYTES = 6 << 20
 KEYS_PER_BUCKET = 200_000
 BUCKET_SEED, FINGERPRINT_SEED = 1001, 1002
 PLACES = "doc_id long, part int, shard string, offset long, n_tokens long"

@@ -21,7 +21,7 @@ import regex
 
 from regiostat.llm.common import Memory, bytes_and_offsets
 
-CACHED = 300_000
+CACHED = 250_000
 SPACE, LETTER, DIGIT, SIGN, OTHER = range(5)
 # Words that normalisation only puts into lower case, letter by letter.
 PLAIN_WORD = re.compile("[!-~À-ÖØ-öø-ÿ]+")
