@@ -22,36 +22,45 @@ from regiostat.llm.common import lower_words, map_texts, text_bytes, written
 SENTENCE = re.compile(rb"[^.!?\n]*[.!?\n]+\s*|[^.!?\n]+")
 CLAUSE = re.compile(rb"[^,;:|]*[,;:|]+\s*|[^,;:|]+")
 WORD = re.compile(rb"\s*\S+\s*")
-LONG_SENTENCE = 16
-RUN_SENTENCES = 3
-RUN_WORDS = 8
+# Longer sentences are cut. Then a passage of more than 50 words, wherever it begins and ends, shares at least two
+# whole sentences or parts, and these hold at least RUN_WORDS words: at most 15 words are lost at either end.
+SENTENCE_WORDS = 15
+CUT_WINDOW = 8
+RUN_SENTENCES = 2
+RUN_WORDS = 20
+
+
+def split_at_chosen_words(clause: bytes) -> list[bytes]:
+    """Cut a long clause after words that its content chooses, alike in every copy.
+
+    In every window of CUT_WINDOW words, the cut falls after the word with the
+    lowest hash. So a part has no more words than that, and cuts depend on no
+    word farther away.
+    """
+    words = WORD.findall(clause)
+    hashes = np.array([zlib.crc32(w.strip().lower()) for w in words])
+    lowest = np.lib.stride_tricks.sliding_window_view(hashes[::-1], CUT_WINDOW).argmin(axis=1)
+    ends = np.unique(len(words) - np.arange(len(lowest)) - lowest).tolist()
+    return [b"".join(words[a:b]) for a, b in zip([0, *ends], [*ends, len(words)]) if a < b]
 
 
 def split_sentences(text: bytes) -> list[bytes]:
     """Cut a text into sentences; together they are the text.
 
     A passage often begins and ends inside long sentences. So a sentence of
-    more than LONG_SENTENCE words is cut at commas and similar signs, and what
-    is still longer after words chosen by their hash, which fall alike in every
-    copy.
+    more than SENTENCE_WORDS words is cut at commas and similar signs, and what
+    is still longer after chosen words.
     """
     found = []
     for sentence in SENTENCE.findall(text):
-        if sentence.count(b" ") < LONG_SENTENCE:
+        if len(sentence.split()) <= SENTENCE_WORDS:
             found.append(sentence)
             continue
         for clause in CLAUSE.findall(sentence):
-            if clause.count(b" ") < LONG_SENTENCE:
+            if len(clause.split()) <= SENTENCE_WORDS:
                 found.append(clause)
-                continue
-            part: list[bytes] = []
-            for word in WORD.findall(clause) or [clause]:
-                part.append(word)
-                if len(part) == LONG_SENTENCE or zlib.crc32(word.strip()) % 8 == 0:
-                    found.append(b"".join(part))
-                    part = []
-            if part:
-                found.append(b"".join(part))
+            else:
+                found += split_at_chosen_words(clause)
     return found
 
 

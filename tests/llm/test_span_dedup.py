@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import random
+
 from regiostat.llm import span_dedup as S
 from tests.llm.conftest import prose
 
@@ -9,6 +11,29 @@ def test_sentences_join_to_the_text():
         assert b"".join(S.split_sentences(text.encode())) == text.encode()
 
 
+def free_text(rng, n_words):
+    """Words with sentence and clause ends at any distance, now and then very far apart."""
+    every = rng.choice([3, 10, 16, 30, 200])
+    return [f"{rng.randrange(10 ** 6):x}" + (rng.choice(".!,;") if rng.randrange(every) == 0 else "")
+            for _ in range(n_words)]
+
+
+def test_every_passage_of_over_fifty_words_is_found(table):
+    rng = random.Random(8)
+    rows = []
+    for i in range(400):
+        passage = free_text(rng, rng.randint(51, 80))
+        for copy in range(2):
+            words = free_text(rng, rng.randint(0, 30)) + passage + free_text(rng, rng.randint(0, 30))
+            rows.append((2 * i + copy, " ".join(words)))
+    # 13, 15, 15 and 13 words, with one other word before and after them in their sentences.
+    middle = " ".join(f"w{i}" + "." * (i in (12, 27, 42)) for i in range(56))
+    rows += [(1000, f"Aa {middle} bb."), (1001, f"Cc {middle} dd.")]
+    rows += [(2000 + i, " ".join(free_text(rng, 100))) for i in range(200)]
+    changed = {r.doc_id for r in S.remove_repeated_spans(table(rows)).where("n_removed > 0").collect()}
+    assert changed == {2 * i + 1 for i in range(400)} | {1001}
+
+
 def test_first_place_keeps_a_repeated_passage(table):
     passage = prose(900, 80)
     rows = [(i, prose(i, 60) + ". " + passage + " " + prose(1000 + i, 60)) for i in range(1, 40)]
