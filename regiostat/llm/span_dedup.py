@@ -25,7 +25,6 @@ WORD = re.compile(rb"\s*\S+\s*")
 # Longer sentences are cut. Then a passage of more than 50 words, wherever it begins and ends, shares at least two
 # whole sentences or parts, and these hold at least RUN_WORDS words: at most 15 words are lost at either end.
 SENTENCE_WORDS = 15
-CUT_WINDOW = 8
 RUN_SENTENCES = 2
 RUN_WORDS = 20
 
@@ -33,13 +32,13 @@ RUN_WORDS = 20
 def split_at_chosen_words(clause: bytes) -> list[bytes]:
     """Cut a long clause after words that its content chooses, alike in every copy.
 
-    In every window of CUT_WINDOW words, the cut falls after the word with the
+    In every window of SENTENCE_WORDS words, the cut falls after the word with the
     lowest hash. So a part has no more words than that, and cuts depend on no
     word farther away.
     """
     words = WORD.findall(clause)
     hashes = np.array([zlib.crc32(w.strip().lower()) for w in words])
-    lowest = np.lib.stride_tricks.sliding_window_view(hashes[::-1], CUT_WINDOW).argmin(axis=1)
+    lowest = np.lib.stride_tricks.sliding_window_view(hashes[::-1], SENTENCE_WORDS).argmin(axis=1)
     ends = np.unique(len(words) - np.arange(len(lowest)) - lowest).tolist()
     return [b"".join(words[a:b]) for a, b in zip([0, *ends], [*ends, len(words)]) if a < b]
 
