@@ -1,11 +1,14 @@
 """Streaming intake of landed measure records.
 
-Both jobs read the measure feed as a file stream and are exactly-once by
-construction: each micro-batch writes its own partial result under its batch
-id (a replayed batch overwrites the same folder), and the result table is a
-re-aggregation of those partials. Files may arrive in any order, and copies of
-a row in any batch: the hourly partials keep row ids, so a row counts once, and
-a copy cannot change the current facts. No row is dropped for lateness.
+Both jobs read the measure feed as a file stream. Files may arrive in any
+order, and copies of a row in any batch; no row is dropped for lateness.
+
+* Hourly counts: each micro-batch writes its own partial result under its batch
+  id (a replayed batch overwrites the same folder). Partials keep row ids, so a
+  row counts once.
+* Current facts: Spark's streaming state holds the last record of each run,
+  place and measure. A batch gives only the places whose figures it changed, and
+  these are merged into the current facts. Merging a batch twice changes nothing.
 """
 
 from __future__ import annotations
@@ -19,7 +22,8 @@ from regiostat.operators import facts
 from regiostat.operators.cleaning import RUN_TAGS, parsed_measure, ok_runs, MEASURE_COLUMNS
 from regiostat.operators.profiling import is_late
 from regiostat.schemas import VINTAGE
-from regiostat.sinks.store import TableStore
+from regiostat.sinks.scratch import written
+from regiostat.sinks.snapshots import SnapshotStore, part_of
 
 
 def measure_stream(spark: SparkSession, path: str, max_files_per_trigger: int | None = None) -> DataFrame:
@@ -62,50 +66,42 @@ def start_hourly_intake(spark: SparkSession, source: str, out_dir: str, checkpoi
 
 # ----------------------------------------------------------- current facts
 
-def run_partials(batch: DataFrame, fetch_runs: DataFrame) -> DataFrame:
-    """Per run and place: the last population and GDP record seen in one micro-batch."""
-    rows = batch.dropDuplicates(["row_id"]).join(ok_runs(fetch_runs), "run_id")
-    parsed = parsed_measure(rows, trim_names=True)
-    valid = parsed.where(F.col("state_id").isNotNull() & F.col("value").isNotNull()) \
-        .select(*MEASURE_COLUMNS, *RUN_TAGS)
-    return facts.run_place_measures(valid)
+def run_measures(rows: DataFrame, fetch_runs: DataFrame) -> DataFrame:
+    """Per run and place: the last population and GDP record, kept as state when ``rows`` is a stream."""
+    parsed = parsed_measure(rows.join(ok_runs(fetch_runs), "run_id"), trim_names=True)
+    valid = parsed.where(F.col("state_id").isNotNull() & F.col("value").isNotNull())
+    return facts.run_place_measures(valid.select(*MEASURE_COLUMNS, *RUN_TAGS))
 
 
 class CurrentFactsStream:
-    """Keeps the current facts table up to date as measure records land."""
+    """Keeps the current facts up to date as measure records land.
+
+    The table ``best`` holds, per place and vintage, the figures of the latest
+    complete run; a batch reads and writes only the vintages that it touches.
+    """
 
     def __init__(self, spark: SparkSession, fetch_runs: DataFrame, out_dir: str):
         self.spark = spark
         self.fetch_runs = fetch_runs
-        self.out_dir = out_dir.rstrip("/")
-        self.store = TableStore(spark, f"{self.out_dir}/tables")
-
-    def partials(self) -> DataFrame:
-        return self.spark.read.schema(facts.RUN_MEASURES).parquet(f"{self.out_dir}/partials")
-
-    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        part = run_partials(batch, self.fetch_runs)
-        part.write.mode("overwrite").parquet(f"{self.out_dir}/partials/batch_id={batch_id}")
-        touched = part.select("state_id", *VINTAGE).distinct()
-        fresh = facts.latest_from_run_measures(
-            facts.combine_run_measures(self.partials().join(touched, ["state_id", *VINTAGE], "left_semi")))
-        if self.store.exists("facts"):
-            current = self.store.read("facts")
-            merged = current.join(touched, ["state_id", *VINTAGE], "left_anti").unionByName(fresh)
-        else:
-            merged = fresh
-        self.store.write("facts", merged)
+        self.store = SnapshotStore(spark, f"{out_dir.rstrip('/')}/tables")
+
+    def write_batch(self, changed: DataFrame, batch_id: int) -> None:
+        """Merge the runs that a batch completed or changed into the best ones."""
+        complete = written(changed.where("pop_pos IS NOT NULL AND gdp_pos IS NOT NULL"), "changed-runs")
+        touched = {part_of(r, VINTAGE) for r in complete.select(*VINTAGE).distinct().collect()}
+        if touched:
+            new = self.store.begin()
+            known = new.read("best", facts.RUN_MEASURES, only=touched).unionByName(complete)
+            new.replace("best", facts.without_overtaken_runs(facts.combine_run_measures(known)), VINTAGE)
+            self.store.commit(new, batch_id=batch_id)
 
     def start(self, source: str, checkpoint: str, available_now: bool = True,
               max_files_per_trigger: int | None = None):
-        writer = (measure_stream(self.spark, source, max_files_per_trigger).writeStream
+        rows = measure_stream(self.spark, source, max_files_per_trigger)
+        writer = (run_measures(rows, self.fetch_runs).writeStream.outputMode("update")
                   .foreachBatch(self.write_batch).option("checkpointLocation", checkpoint))
         writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
         return writer.start()
 
     def result(self) -> DataFrame:
-        if not self.store.exists("facts"):
-            return self.spark.createDataFrame([], "state_id long, population_year int, gdp_year int, "
-                                                  "run_id long, population long, gdp_thousands double, "
-                                                  "gdp_per_capita double")
-        return self.store.read("facts")
+        return facts.latest_from_run_measures(self.store.snapshot().read("best", facts.RUN_MEASURES))
