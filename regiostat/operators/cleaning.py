@@ -6,8 +6,9 @@ Two modes exist because the warehouse path is stricter than the file path:
 * strict (warehouse path): values are kept as sent, incomplete records are
   skipped, and one malformed id or region fails the whole run.
 
-Redelivered copies (same row_id / record_id) are removed first with a
-map-side-combined aggregate on the id, which no hot key can skew. Run
+Redelivered copies (same row_id / record_id) are removed with a
+map-side-combined aggregate on the id, which no hot key can skew; of measure
+rows only those that are left after all filters are shuffled for it. Run
 metadata is attached by an equi-join on run_id; adaptive execution broadcasts
 the runs when they are small and splits a run holding very many rows.
 """
@@ -41,11 +42,6 @@ def distinct_rows(df: DataFrame, id_col: str) -> DataFrame:
     return df.dropDuplicates([id_col])
 
 
-def _measure_input(measure_rows: DataFrame, fetch_runs: DataFrame) -> DataFrame:
-    """Distinct landed measure rows of successful runs, tagged with run start and vintage."""
-    return distinct_rows(measure_rows, "row_id").join(ok_runs(fetch_runs), "run_id")
-
-
 def parsed_measure(rows: DataFrame, trim_names: bool) -> DataFrame:
     """Measure rows with the parsed place id, name and value (NULL where unreadable)."""
     name = strip_ws(F.col("d1n")) if trim_names else F.col("d1n")
@@ -60,17 +56,17 @@ def parsed_measure(rows: DataFrame, trim_names: bool) -> DataFrame:
 MEASURE_COLUMNS = ("row_id", "run_id", "dataset", "pos", "state_id", "state_name", "value")
 
 
-def clean_measure_tagged(measure_rows: DataFrame, fetch_runs: DataFrame,
-                         trim_names: bool = True, copies: bool = False) -> DataFrame:
-    """Valid measure rows of successful runs, with the run's start time and vintage.
+def clean_measure_tagged(measure_rows: DataFrame, fetch_runs: DataFrame, trim_names: bool = True,
+                         copies: bool = False, further: tuple[str, ...] = ()) -> DataFrame:
+    """Valid measure rows of successful runs, with the run's start time and vintage and ``further`` columns.
 
     ``copies`` leaves redelivered copies in, for callers whose result they
     cannot change; that saves a shuffle of all rows.
     """
-    rows = measure_rows.join(ok_runs(fetch_runs), "run_id") if copies else _measure_input(measure_rows, fetch_runs)
-    parsed = parsed_measure(rows, trim_names)
-    return (parsed.where(F.col("state_id").isNotNull() & F.col("value").isNotNull())
-            .select(*MEASURE_COLUMNS, *RUN_TAGS))
+    parsed = parsed_measure(measure_rows.join(ok_runs(fetch_runs), "run_id"), trim_names)
+    valid = (parsed.where(F.col("state_id").isNotNull() & F.col("value").isNotNull())
+             .select(*MEASURE_COLUMNS, *RUN_TAGS, *further))
+    return valid if copies else distinct_rows(valid, "row_id")
 
 
 def clean_measure(measure_rows: DataFrame, fetch_runs: DataFrame) -> DataFrame:
@@ -88,12 +84,12 @@ def measure_rejects(measure_rows: DataFrame, fetch_runs: DataFrame) -> DataFrame
     ``bad_place`` when the code is not a place id (headers and NULL codes
     included), else ``bad_value`` when the value is not a number.
     """
-    parsed = parsed_measure(_measure_input(measure_rows, fetch_runs), trim_names=False)
+    parsed = parsed_measure(measure_rows.join(ok_runs(fetch_runs).select("run_id"), "run_id"), trim_names=False)
     reason = (F.when(F.col("state_id").isNull(), F.lit("bad_place"))
               .when(F.col("value").isNull(), F.lit("bad_value")))
-    return (parsed.withColumn("reason", reason)
-            .where(F.col("reason").isNotNull())
-            .select("row_id", "run_id", "dataset", "pos", "d1c", "v", "reason"))
+    rejects = (parsed.withColumn("reason", reason).where(F.col("reason").isNotNull())
+               .select("row_id", "run_id", "dataset", "pos", "d1c", "v", "reason"))
+    return distinct_rows(rejects, "row_id")
 
 
 def measure_counts_by_run(measure_rows: DataFrame) -> DataFrame:

@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 
 from regiostat import schemas
 from regiostat.functions.stamps import file_stamp, iso_text
-from regiostat.operators import cleaning, clustering, dimensions, facts, indicators, profiling, reports, run_faults, warehouse
+from regiostat.operators import (cleaning, clustering, dimensions, facts, indicators, intake_profiles, plausibility,
+                                 profiling, reports, run_faults, warehouse)
 from regiostat.plans import file_job, years_job
 from regiostat.plans.arrivals_job import ArrivalsLoad, fact_history as history_of_facts
 from regiostat.plans.model import FileModel
@@ -56,6 +57,13 @@ def clean_measure_strict(spark: SparkSession, base_dir: str) -> DataFrame:
     return cleaning.clean_measure_strict(i.measure_rows, i.fetch_runs)
 
 
+def suspect_figures(spark: SparkSession, base_dir: str, factor: float = 10.0) -> DataFrame:
+    """Landed figures that can't be right beside the place's others, written to a review table and read back."""
+    i = _inputs(spark, base_dir)
+    measures = written(cleaning.clean_measure_tagged(i.measure_rows, i.fetch_runs), "measures")
+    return written(plausibility.suspect_figures(measures, factor), "suspect-figures")
+
+
 def measure_rejects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Rejected measure records, written to a quarantine table and read back."""
     i = _inputs(spark, base_dir)
@@ -334,6 +342,14 @@ def null_profile(spark: SparkSession, base_dir: str) -> DataFrame:
     return profiling.null_profile({n: i.table(n) if n != "fact_store" else i.fact_store for n in INPUT_NAMES})
 
 
+def intake_profile(spark: SparkSession, base_dir: str, months: int = 12) -> DataFrame:
+    """What the source delivered in the year up to each month, answered from stored monthly profiles."""
+    i = _inputs(spark, base_dir)
+    measures = cleaning.clean_measure_tagged(i.measure_rows, i.fetch_runs, further=("fetched_at",))
+    profiles = written(intake_profiles.monthly_profiles(measures), "monthly-profiles")
+    return intake_profiles.spans_ending_each_month(profiles, months)
+
+
 def run_health(spark: SparkSession, base_dir: str) -> DataFrame:
     i = _inputs(spark, base_dir)
     return profiling.run_health(i.fetch_runs, i.measure_rows)
