@@ -59,7 +59,7 @@ def ngram_keys(codes: np.ndarray, n: int = SEED_WORDS) -> np.ndarray:
 class ItemIndex:
     """The items of one pass: their words as codes and, per n-gram, where it stands."""
 
-    items: list[int]
+    items: list[int | None]
     codes: list[np.ndarray]
     code_of: dict[bytes, int]
     keys: np.ndarray
@@ -67,7 +67,7 @@ class ItemIndex:
     offset_of: np.ndarray
 
     @classmethod
-    def build(cls, items: list[tuple[int, bytes]]) -> "ItemIndex":
+    def build(cls, items: list[tuple[int | None, bytes]]) -> "ItemIndex":
         code_of: dict[bytes, int] = {}
         codes = [np.array([code_of.setdefault(w, len(code_of) + 1) for w in plain_words(text)], np.int32)
                  for _, text in items]
@@ -163,8 +163,9 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, similarity: floa
     long ones, an excerpt with a score of EXCERPT_SCORE is enough, whatever its
     similarity. Whole texts are searched; of several copies in one text
     the best is returned. NULL and empty texts and items match nothing; items
-    of fewer than three words have no n-gram and cannot be found. Repeated
-    rows are reported each. The benchmark goes to the tasks in passes of at
+    of fewer than three words can't be told from ordinary language and are not
+    searched for. Repeated rows are reported each; an item without an id is
+    reported with NULL. The benchmark goes to the tasks in passes of at
     most PASS_BYTES of text, however large it is.
     """
     items = benchmark.select(F.col("item_id").cast("long").alias("item_id"), text_bytes()).distinct()
@@ -178,7 +179,8 @@ def find_benchmark_items(docs: DataFrame, benchmark: DataFrame, similarity: floa
 def _one_pass(docs: DataFrame, items: DataFrame, similarity: float) -> DataFrame:
     context = docs.sparkSession.sparkContext
     texts = docs.select("doc_id", text_bytes())
-    index = ItemIndex.build(sorted((r.item_id if r.item_id is not None else -1, bytes(r.text)) for r in items.collect()))
+    rows = sorted(items.collect(), key=lambda r: (r.item_id is not None, r.item_id or 0, bytes(r.text)))
+    index = ItemIndex.build([(r.item_id, bytes(r.text)) for r in rows])
     shared = context.broadcast(index)
 
     def count_keys(batches):

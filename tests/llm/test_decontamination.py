@@ -54,3 +54,10 @@ def test_short_items_whole_and_excerpts_of_long_ones(spark, table):
     docs = table([(i, f"{prose(i)} {text} {prose(50 + i)}") for i, text in texts.items()])
     found = D.find_benchmark_items(docs, spark.createDataFrame([*items.items()], "item_id long, text string")).collect()
     assert sorted((r.doc_id, r.item_id) for r in found) == [(3, 1), (3, 2), (4, 3), (5, 3)]
+
+
+def test_item_without_an_id_is_reported_with_null(spark, table):
+    item = prose(70, 30)
+    benchmark = spark.createDataFrame([(None, item), (4, prose(71, 30))], "item_id long, text string")
+    found = D.find_benchmark_items(table([(1, f"{prose(72)} {item} {prose(73)}")]), benchmark).collect()
+    assert [(r.doc_id, r.item_id, r.similarity) for r in found] == [(1, None, 1.0)]
