@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from regiostat import schemas
 from regiostat.functions.stamps import file_stamp, iso_text
 from regiostat.operators import (cleaning, clustering, dimensions, facts, indicators, intake_profiles, plausibility,
-                                 profiling, reports, run_faults, warehouse)
+                                 profiling, reconcile, reports, run_faults, warehouse)
 from regiostat.plans import file_job, years_job
 from regiostat.plans.arrivals_job import ArrivalsLoad, fact_history as history_of_facts
 from regiostat.plans.model import FileModel
@@ -447,6 +447,12 @@ def run_warehouse_end_to_end_query(spark: SparkSession, base_dir: str,
                                     scratch_path(spark, "warehouse-out"), loaded_at)
 
 
+def reconcile_outputs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Run the file-only job and the warehouse job on the same input and list where they differ."""
+    files = written(run_files_end_to_end(spark, base_dir), "files-indicators")
+    return reconcile.reconcile_outputs(files, run_warehouse_end_to_end_query(spark, base_dir))
+
+
 # ----------------------------------------------------------------- streaming
 
 def _stream_source(base_dir: str, name: str) -> str:

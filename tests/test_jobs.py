@@ -9,6 +9,7 @@ from decimal import Decimal
 import pytest
 
 from regiostat import schemas
+from regiostat.operators.reconcile import reconcile_outputs
 from regiostat.plans import file_job, queries
 from regiostat.sinks.files import read_csv
 from tests import fixtures as fx
@@ -75,6 +76,21 @@ def test_warehouse_job_shows_stored_and_new_facts(spark, folder):
         assert rows[42, 2024].fact_id == 42 * 10 ** 8 + 2024 * 10 ** 4 + 2023 and rows[42, 2024].region_id is None
 
 
+def test_both_jobs_are_reconciled(spark, folder):
+    found = {tuple(r) for r in queries.reconcile_outputs(spark, folder).collect()}
+    assert found == {(11, 2012, 2011, "row", None, "present")}      # a stored fact that no landed row supports
+    key = "state_id long, population_year int, gdp_year int, "
+    labels = "state_code string, state_name string, region_id int, region_code string, region_name string, population long, "
+    files = spark.createDataFrame([(1, 2024, 2023, "A", "é", 1, None, "R", 5, 0.125, None, 1), (2, 2024, 2023) + (None,) * 9],
+                                  key + labels + "gdp_thousands double, gdp_per_capita double, gdp_per_capita_rank int")
+    stored = spark.createDataFrame(
+        [(1, 2024, 2023, "A ", "e\u0301", 1, None, "R", 5, Decimal("0.13"), Decimal("2.50"), 1)],
+        key + labels + "gdp_thousands decimal(18,2), gdp_per_capita decimal(18,2), gdp_per_capita_rank int")
+    assert {tuple(r)[0:1] + tuple(r)[3:] for r in reconcile_outputs(files, stored).collect()} == {
+        (1, "state_code", "A", "A "), (1, "state_name", "é", "e\u0301"), (1, "gdp_per_capita", None, "2.50"),
+        (2, "row", "present", None)}
+
+
 def test_archived_run_is_transformed_like_the_landed_rows(spark, folder):
     rows = {r.state_id: r for r in queries.transform_run(spark, folder).collect()}
     assert {s: (r.gdp_per_capita_rank, r.cluster + 1) for s, r in rows.items()} == fx.GOLDEN_EXPECTED
