@@ -6,9 +6,8 @@ Two modes exist because the warehouse path is stricter than the file path:
 * strict (warehouse path): values are kept as sent, incomplete records are
   skipped, and one malformed id or region fails the whole run.
 
-Redelivered copies (same row_id / record_id) are removed with a
-map-side-combined aggregate on the id, which no hot key can skew; of measure
-rows only those that are left after all filters are shuffled for it. Run
+Redelivered copies (same row_id / record_id) are removed first with a
+map-side-combined aggregate on the id, which no hot key can skew. Run
 metadata is attached by an equi-join on run_id; adaptive execution broadcasts
 the runs when they are small and splits a run holding very many rows.
 """
@@ -63,10 +62,10 @@ def clean_measure_tagged(measure_rows: DataFrame, fetch_runs: DataFrame, trim_na
     ``copies`` leaves redelivered copies in, for callers whose result they
     cannot change; that saves a shuffle of all rows.
     """
-    parsed = parsed_measure(measure_rows.join(ok_runs(fetch_runs), "run_id"), trim_names)
-    valid = (parsed.where(F.col("state_id").isNotNull() & F.col("value").isNotNull())
-             .select(*MEASURE_COLUMNS, *RUN_TAGS, *further))
-    return valid if copies else distinct_rows(valid, "row_id")
+    rows = measure_rows if copies else distinct_rows(measure_rows, "row_id")
+    parsed = parsed_measure(rows.join(ok_runs(fetch_runs), "run_id"), trim_names)
+    return (parsed.where(F.col("state_id").isNotNull() & F.col("value").isNotNull())
+            .select(*MEASURE_COLUMNS, *RUN_TAGS, *further))
 
 
 def clean_measure(measure_rows: DataFrame, fetch_runs: DataFrame) -> DataFrame:
@@ -84,12 +83,11 @@ def measure_rejects(measure_rows: DataFrame, fetch_runs: DataFrame) -> DataFrame
     ``bad_place`` when the code is not a place id (headers and NULL codes
     included), else ``bad_value`` when the value is not a number.
     """
-    parsed = parsed_measure(measure_rows.join(ok_runs(fetch_runs).select("run_id"), "run_id"), trim_names=False)
+    rows = distinct_rows(measure_rows, "row_id").join(ok_runs(fetch_runs).select("run_id"), "run_id")
     reason = (F.when(F.col("state_id").isNull(), F.lit("bad_place"))
               .when(F.col("value").isNull(), F.lit("bad_value")))
-    rejects = (parsed.withColumn("reason", reason).where(F.col("reason").isNotNull())
-               .select("row_id", "run_id", "dataset", "pos", "d1c", "v", "reason"))
-    return distinct_rows(rejects, "row_id")
+    return (parsed_measure(rows, trim_names=False).withColumn("reason", reason).where(F.col("reason").isNotNull())
+            .select("row_id", "run_id", "dataset", "pos", "d1c", "v", "reason"))
 
 
 def measure_counts_by_run(measure_rows: DataFrame) -> DataFrame:
