@@ -1,13 +1,12 @@
 """Which licence does each file stand under?
 
-Two comparisons with known licences find a file's own one. Its whole text is
-searched for the wording of full licence texts and of the usual header blocks,
-word pair by word pair, so neither line breaks, comment signs and copyright
-holders nor code around the wording matter. Single lines and sentences that
-speak of a licence are compared with short notices, titles and SPDX lines by the
-cosine of their TF-IDF weights. A file without a licence of its own inherits from
-the nearest directory above it that holds a licence file. All steps are joins and
-aggregates of Spark.
+A file's own licence is found by comparing passages of it with known wording, by
+the cosine of their TF-IDF weights. Licence files as a whole and blocks of comment
+lines, such as headers, are compared with full licence texts and the usual header
+blocks. Single paragraphs, lines and sentences that speak of a licence are compared
+with short notices, titles and SPDX lines. A file without a licence of its own
+inherits from the nearest directory above it that holds a licence file. All steps
+are joins and aggregates of Spark.
 """
 
 from __future__ import annotations
@@ -20,6 +19,8 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from regiostat.llm.common import written
+
 # Short notices of common licences, as they stand in file headers.
 NOTICES = {
     "Apache-2.0": "Licensed under the Apache License, Version 2.0.",
@@ -77,9 +78,12 @@ AFFERO = ("if you modify the Program, your modified version must prominently off
           "through a computer network (if your version supports such interaction) an opportunity to receive the "
           "Corresponding Source of your version by providing access to the Corresponding Source from a network server")
 TEXTS = Path(__file__).with_name("licences")
-# Share of a full text's or header's wording that a file must hold; holders' names and left-out appendices differ.
+# Cosine from which a file or header counts as a known text; holders' names and left-out appendices differ.
 WORDING = 0.75
 SPEAKS_OF_LICENCE = r"(?i)licen[cs]e|copyright|copying"
+GRANTS = SPEAKS_OF_LICENCE + "|unencumbered|redistribut|permission"
+# Lines in a row that begin with a comment sign of a usual language.
+COMMENT_BLOCK = r"(?m)(?:^[ \t]*+(?:#|//|/\*|\*|--|;|%|<!--)[^\n]*+\n?+)++"
 LICENCE_FILE = r"(?i)^((un)?licen[cs]e|copying)([-._].*)?$"
 TOKEN = r"[a-z0-9]+(?:[.-][a-z0-9]+)*"
 
@@ -104,75 +108,64 @@ def tokens(column):
     return F.regexp_extract_all(F.lower(column), F.lit(f"({TOKEN})"), 1)
 
 
-def notice_lines(files: DataFrame) -> DataFrame:
-    """``path``, ``line`` (its number), ``part`` and ``notice``: lines that speak of a licence, whole and by sentence."""
-    lines = files.select("path", F.posexplode(F.split("text", "\n", -1)).alias("line", "whole"))
-    parts = F.array_distinct(F.concat(F.array("whole"), F.split("whole", r"(?<=[.;!])\s+", -1)))
-    return (lines.where(F.col("whole").rlike(SPEAKS_OF_LICENCE)).select("path", "line", F.posexplode(parts).alias("part", "notice"))
-            .where(F.col("notice").rlike(SPEAKS_OF_LICENCE)))
+def passages(files: DataFrame, parts, name: str) -> DataFrame:
+    """``path``, ``passage`` and ``number`` of all texts in the array ``parts`` of each file, written once."""
+    cut = files.select("path", F.explode(F.array_distinct(parts)).alias("passage"))
+    return written(cut.withColumn("number", F.monotonically_increasing_id()), name)
+
+
+def long_passages(files: DataFrame) -> DataFrame:
+    """Licence files as a whole, and the comment blocks of all other files, where they could grant something."""
+    blocks = F.regexp_extract_all("text", F.lit(COMMENT_BLOCK), F.lit(0))
+    parts = F.when(is_licence_file(F.col("path")), F.array("text")).otherwise(blocks)
+    return passages(files.where(F.col("text").rlike(GRANTS)), F.filter(parts, lambda p: p.rlike(GRANTS)), "licence-blocks")
 
 
-def matched_notices(files: DataFrame, notices: list[tuple[str, str]], similarity: float) -> DataFrame:
-    """``path``, ``licence`` and ``similarity`` of each file's best notice.
+def notices_of(files: DataFrame) -> DataFrame:
+    """Paragraphs, lines and sentences that speak of a licence."""
+    speaks = lambda part: part.rlike(SPEAKS_OF_LICENCE)
+    lines = F.filter(F.split("text", "\n", -1), speaks)
+    sentences = F.filter(F.flatten(F.transform(lines, lambda line: F.split(line, r"(?<=[.;!])\s+", -1))), speaks)
+    paragraphs = F.filter(F.split("text", r"\n[ \t\r]*\n", -1), speaks)
+    return passages(files.where(speaks(F.col("text"))), F.concat(lines, sentences, paragraphs), "licence-notices")
 
-    Inverse document frequencies come from the notice lines of all files, so a
-    word that every notice has counts little.
+
+def most_similar(found: DataFrame, known: list[tuple[str, str]], similarity: float) -> DataFrame:
+    """``path``, ``licence`` and ``similarity`` of the known text most like any passage of each file.
+
+    Similarity is the cosine of TF-IDF weights, a word's count times
+    ``ln((passages + 1) / (passages with it + 1)) + 1``. Document frequencies
+    come from the passages of all files, so a word that all have counts little.
     """
-    spark = files.sparkSession
-    counted = (notice_lines(files).select("path", "line", "part", F.explode(tokens(F.col("notice"))).alias("word"))
-               .groupBy("path", "line", "part", "word").agg(F.count("*").alias("tf")))
-    wanted = [Counter(re.findall(TOKEN, text.lower())) for _, text in notices]
-    vocabulary = spark.createDataFrame([(w,) for w in sorted(set().union(*wanted))], "word string")
-    total = notice_lines(files).count()
-    # One row for each word of the notices at most.
-    df = {r.word: r.df for r in counted.join(F.broadcast(vocabulary), "word")
-          .groupBy("word").agg(F.count("*").alias("df")).collect()}
-    weight = lambda word: math.log((total + 1) / (df.get(word, 0) + 1)) + 1
-    sizes = [math.sqrt(sum((n * weight(w)) ** 2 for w, n in words.items())) for words in wanted]
-    units = spark.createDataFrame(
-        [(r.word, weight(r.word), [words[r.word] * weight(r.word) / size for words, size in zip(wanted, sizes)])
-         for r in vocabulary.collect()], "word string, weight double, unit array<double>")
-    w = F.col("tf") * F.coalesce("weight", F.lit(math.log(total + 1) + 1))
-    shares = [F.sum(w * F.coalesce(F.col("unit")[i], F.lit(0.0))).alias(f"s{i}") for i in range(len(notices))]
-    scored = (counted.join(F.broadcast(units), "word", "left").groupBy("path", "line", "part")
+    spark = found.sparkSession
+    counted = (found.select("path", "number", F.explode(tokens(F.col("passage"))).alias("word"))
+               .groupBy("path", "number", "word").agg(F.count("*").alias("tf")))
+    wanted = [Counter(re.findall(TOKEN, text.lower())) for _, text in known]
+    words = sorted(set().union(*wanted))
+    total = found.count()
+    spread = counted.groupBy("word").agg(F.count("*").alias("df"))
+    # One row for each word of the known texts at most.
+    df = {r.word: r.df for r in spread.join(F.broadcast(spark.createDataFrame([(w,) for w in words], "word string")), "word")
+          .collect()}
+    weight = {w: math.log((total + 1) / (df.get(w, 0) + 1)) + 1 for w in words}
+    sizes = [math.sqrt(sum((n * weight[w]) ** 2 for w, n in held.items())) for held in wanted]
+    units = spark.createDataFrame([(w, [held[w] * weight[w] / size for held, size in zip(wanted, sizes)])
+                                   for w in words], "word string, unit array<double>")
+    w = F.col("tf") * (F.log((total + 1) / (F.col("df") + 1)) + 1)
+    shares = [F.sum(w * F.coalesce(F.col("unit")[i], F.lit(0.0))).alias(f"s{i}") for i in range(len(known))]
+    scored = (counted.join(spread.join(F.broadcast(units), "word", "left"), "word").groupBy("path", "number")
               .agg(F.sqrt(F.sum(w * w)).alias("size"), *shares))
     best = F.array_max(F.array(*[F.struct((F.col(f"s{i}") / F.col("size")).alias("similarity"), F.lit(licence).alias("licence"))
-                                 for i, (licence, _) in enumerate(notices)]))
+                                 for i, (licence, _) in enumerate(known)]))
     return (scored.select("path", best.alias("best")).where(F.col("best.similarity") >= similarity)
             .groupBy("path").agg(F.max("best").alias("best")).select("path", "best.*"))
 
 
-def matched_texts(files: DataFrame, texts: list[tuple[str, str]], wording: float = WORDING) -> DataFrame:
-    """``path``, ``licence`` and ``similarity`` (share of its wording) of the full text or header that each file holds.
-
-    Wording is the set of a text's word pairs; a pair that few licences have
-    counts more. Texts contain each other in part, so the one with the most
-    wording held, less its wording missed, counts.
-    """
-    spark = files.sparkSession
-    pairs = [{" ".join(pair) for pair in zip(words, words[1:])} for words in (re.findall(TOKEN, t.lower()) for _, t in texts)]
-    spread = Counter(pair for held in pairs for pair in held)
-    weight = {pair: math.log(len(texts) / n) + 1 for pair, n in spread.items()}
-    terms = spark.createDataFrame([(pair, i, weight[pair]) for i, held in enumerate(pairs) for pair in sorted(held)],
-                                  "pair string, number int, weight double")
-    known = spark.createDataFrame([(i, licence, sum(weight[p] for p in pairs[i])) for i, (licence, _) in enumerate(texts)],
-                                  "number int, licence string, whole double")
-    words = files.where(F.col("text").rlike(SPEAKS_OF_LICENCE + "|unencumbered|redistribut|permission")).select(
-        "path", tokens(F.col("text")).alias("words"))
-    held = words.select("path", F.explode(F.array_distinct(F.zip_with(
-        "words", F.slice("words", F.lit(2), F.size("words")), lambda a, b: F.concat_ws(" ", a, b)))).alias("pair"))
-    found = (held.join(F.broadcast(terms.select("pair").distinct()), "pair", "left_semi").distinct()
-             .join(F.broadcast(terms), "pair").groupBy("path", "number").agg(F.sum("weight").alias("held"))
-             .join(F.broadcast(known), "number").where(F.col("held") >= wording * F.col("whole")))
-    best = F.max_by(F.struct("licence", F.least(F.lit(1.0), F.col("held") / F.col("whole")).alias("similarity")),
-                    F.struct(2 * F.col("held") - F.col("whole"), "licence"))
-    return found.groupBy("path").agg(best.alias("best")).select("path", "best.*")
-
-
 def own_licences(files: DataFrame, notices: dict[str, str], similarity: float) -> DataFrame:
     """``path``, ``licence`` and ``similarity`` of files with a licence of their own; longer wording goes before notices."""
-    texts = matched_texts(files, full_texts()).withColumn("full", F.lit(True))
-    lines = matched_notices(files, short_notices(notices), similarity).withColumn("full", F.lit(False))
+    texts = most_similar(long_passages(files), full_texts(), WORDING).withColumn("full", F.lit(True))
+    lines = (most_similar(notices_of(files), [*short_notices(notices), *HEADERS.items()], similarity)
+             .withColumn("full", F.lit(False)))
     best = F.max_by(F.struct("licence", "similarity"), "full")
     return texts.unionByName(lines).groupBy("path").agg(best.alias("best")).select("path", "best.*")
 
@@ -181,11 +174,15 @@ def directory(path):
     return F.regexp_replace(path, r"/?[^/]*$", "")
 
 
+def is_licence_file(path):
+    return F.coalesce(F.element_at(F.split(path, "/"), -1).rlike(LICENCE_FILE), F.lit(False))
+
+
 def scan_licences(files: DataFrame, notices: dict[str, str] = NOTICES, similarity: float = 0.6) -> DataFrame:
     """``path``, ``licence``, ``basis`` (own, inherited or NULL), ``licence_directory`` and ``similarity`` of each file.
 
     ``files`` has ``path`` (parts joined by ``/``) and ``text``; whole texts
-    are read. A full licence text or header block in a file goes before single
+    are read. A licence file or header like a known text goes before single
     lines. Of several notices in a file, and of several licence files in a
     directory, the most similar counts, then the later name in the alphabet.
     NULL and empty texts have no notice. A NULL path has no directory and
@@ -193,8 +190,8 @@ def scan_licences(files: DataFrame, notices: dict[str, str] = NOTICES, similarit
     each; an empty table gives no rows; further columns are not read.
     """
     files = files.select("path", "text")
-    own = own_licences(files, notices, similarity)
-    grants = (own.where(F.element_at(F.split("path", "/"), -1).rlike(LICENCE_FILE))
+    own = written(own_licences(files, notices, similarity), "own-licences")
+    grants = (own.where(is_licence_file(F.col("path")))
               .groupBy(directory(F.col("path")).alias("above"))
               .agg(F.max(F.struct("similarity", "licence")).alias("grant")))
     folders = files.where("path IS NOT NULL").select(directory(F.col("path")).alias("folder")).distinct()

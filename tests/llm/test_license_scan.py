@@ -1,5 +1,11 @@
 from __future__ import annotations
 
+import math
+import re
+from collections import Counter
+
+import pytest
+
 from regiostat.llm import license_scan as L
 from tests.llm.conftest import prose
 
@@ -98,3 +104,21 @@ def test_own_notice_then_nearest_directory(spark):
     assert L.scan_licences(table.limit(0)).count() == 0
     root = spark.createDataFrame([("LICENSE", mit), ("d/e.py", "x"), ("d/e.py", "x")], "path string, text string")
     assert sorted((r.path, r.licence) for r in L.scan_licences(root).collect()) == [("LICENSE", "MIT")] + [("d/e.py", "MIT")] * 2
+
+
+def test_cosines_equal_a_plain_computation(spark):
+    texts = {"LICENSE": MIT, "b/COPYING": BSD_3, "x.c": LESSER_HEADER, "y.py": "# Permission to dance\n# and sing\nx = 1\n"}
+    units = [MIT, BSD_3, LESSER_HEADER[:LESSER_HEADER.index("int main")], "# Permission to dance\n# and sing\n"]
+    words = lambda text: Counter(re.findall(L.TOKEN, text.lower()))
+    df = Counter(w for unit in units for w in words(unit))
+    vector = lambda text: {w: n * (math.log((len(units) + 1) / (df[w] + 1)) + 1) for w, n in words(text).items()}
+
+    def cosine(a, b):
+        size = math.sqrt(sum(x * x for x in a.values()) * sum(x * x for x in b.values()))
+        return sum(x * b.get(w, 0) for w, x in a.items()) / size
+
+    files = spark.createDataFrame(list(texts.items()), "path string, text string")
+    found = {r.path: (r.similarity, r.licence) for r in L.most_similar(L.long_passages(files), L.full_texts(), 0.0).collect()}
+    for path, unit in zip(texts, units):
+        best = max((cosine(vector(unit), vector(text)), licence) for licence, text in L.full_texts())
+        assert found[path][0] == pytest.approx(best[0], rel=1e-9) and (best[0] == 0 or found[path][1] == best[1])
