@@ -20,29 +20,62 @@ NGRAM_SIZES = (3, 4, 5)
 BUCKETS = 1 << 14
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 
-# Words in host names of unwanted and of ordinary sites. All addresses made of them are invented.
-UNWANTED = ("casino", "poker", "jackpot", "slots", "betting", "free-bets", "win-cash", "lottery", "cheap-pills", "viagra",
-            "pharmacy-deals", "weight-loss", "adult", "xxx", "porn", "sex-cams", "escort", "spam", "link-farm", "ads",
-            "ad-track", "click-track", "popups", "warez", "torrents", "cracks", "payday-loans", "fast-loan", "replica-watches")
-ORDINARY = ("library", "museum", "school", "university", "garden", "kitchen", "travel", "weather", "history", "science",
-            "health", "city", "council", "sports", "music", "theatre", "books", "news", "journal", "archive", "research",
-            "maps", "nature", "wiki", "forum", "docs", "blog", "photo", "cinema", "train", "bakery", "hotel", "village",
-            "church", "river", "mountain", "thornton", "hartley", "anderson", "martin", "rennes", "thiers", "otter", "heron",
-            "stones", "leather", "northern", "southend", "winter", "summer", "tidings", "station", "beatrice", "internet")
-FRONTS = ("", "www.", "m.", "blog.")
-PATHS = ("/en/1204", "/de/77.html")
+# What sites are about: words of their names, and parts of their paths. All addresses made of them are invented.
+UNWANTED = (
+    ("casino poker jackpot slots roulette blackjack betting bet wager lottery gambling bingo",
+     "casino-bonus free-spins live-betting poker-room jackpot"),
+    ("pills viagra cialis pharmacy meds steroids diet slimming", "buy-pills cheap-meds no-prescription weight-loss"),
+    ("adult porn xxx sex escort nude webcam erotic", "sex-videos xxx-clips adult-chat live-cams"),
+    ("warez torrent crack keygen pirate serials nulled", "keygen-download full-crack torrent-files serial-keys"),
+    ("loan payday credit cash forex profit crypto bonus", "payday-loans instant-cash get-rich double-profit"),
+    ("spam ads adserver popup clicks tracker banner traffic backlinks linkfarm", "ad-click popunder track-banner buy-traffic buy-backlinks"),
+    ("replica rolex fakebags knockoff counterfeit", "replica-watches fake-handbags"),
+)
+ORDINARY = (
+    ("library museum archive history heritage castle monument", "collection exhibits opening-hours reading-room"),
+    ("school university college faculty campus academy institute", "courses students admissions lecture-notes"),
+    ("garden kitchen recipe bakery farm orchard flower", "recipes soups planting bread"),
+    ("travel hotel station railway harbour island mountain", "timetable rooms hiking ferries"),
+    ("news journal weather tidings daily herald observer", "politics local-news forecast letters"),
+    ("science research nature physics biology climate ocean", "papers experiments species data-sets"),
+    ("council city village parish county citizens services", "planning waste-collection meetings permits"),
+    ("music theatre cinema gallery painting orchestra dance", "concerts tickets programme reviews"),
+    ("software docs forum wiki developer linux network", "manual releases questions tutorial"),
+    ("sports football cycling tennis rowing athletics health", "results fixtures training clinic"),
+)
+# Names that say nothing are ordinary; so are paths that do.
+SYLLABLES = [a + b for a in "b br d dr f g h k l m n p r s st t th v w".split() for b in ("a", "en", "i", "or", "u")]
+PLAIN_PATHS = ("", "/", "/en/{n}", "/de/{n}.html", "/index.php", "/{n}/", "/page/{n}", "/archive/2019/{n}")
+FRONTS = ("", "www.", "m.", "blog.", "shop.")
+DOMAINS = ("example", "test", "example.com", "example.org", "example.net", "co.example", "info.test", "invalid")
 
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
-    """The small training table, some 2,600 rows: ``url`` and ``blocked`` (1 or 0).
+    """The small training table, some 5,000 rows: ``url`` and ``blocked`` (1 or 0).
 
-    Each word stands alone and joined with its next three neighbours of the list.
+    Sites are named after one or two words of a subject. Half of their paths
+    speak of it too.
     """
     rows = []
-    for label, words in ((1, UNWANTED), (0, ORDINARY)):
-        sites = words + tuple(f"{a}-{b}" for k in (1, 2, 3) for a, b in zip(words, words[k:] + words[:k]))
-        rows += [(f"http://{front}{site}.example.com{path}", label)
-                 for site, front, path in itertools.product(sites, FRONTS, PATHS)]
+    name = lambda i: SYLLABLES[i % len(SYLLABLES)] + SYLLABLES[i * 7 // 5 % len(SYLLABLES)]
+
+    def add(site: str, path: str, label: int) -> None:
+        n = len(rows)
+        front, domain = FRONTS[n % len(FRONTS)], DOMAINS[n // 3 % len(DOMAINS)]
+        rows.append((f"http://{front}{site}.{domain}{path.format(n=n * 37 % 9973)}", label))
+
+    for label, subjects in ((1, UNWANTED), (0, ORDINARY)):
+        for names, topics in subjects:
+            names, topics = names.split(), itertools.cycle(topics.split())
+            pairs = itertools.permutations(names, 2)
+            sites = names * 4 + [a + ("-" if i % 2 else "") + b for i, (a, b) in enumerate(pairs)]
+            for i, site in enumerate(sites):
+                add(site, PLAIN_PATHS[i % len(PLAIN_PATHS)], label)
+                add(site, f"/{next(topics)}" + ("/{n}" if i % 2 else ""), label)
+                # A telling path on a site whose name says nothing.
+                add(name(len(rows)), f"/{next(topics)}", label)
+    for i in range(1500):
+        add(name(i), PLAIN_PATHS[i % len(PLAIN_PATHS)], 0)
     return spark.createDataFrame(rows, "url string, blocked int")
 
 

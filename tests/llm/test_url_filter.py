@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 from regiostat.llm import url_filter as U
 
 RULES = [("block", "net/"), ("allow", "example.net/en/"), ("block", "example.com/de/"), ("allow", "org/fr/")]
@@ -25,3 +27,21 @@ def test_rules_parts_and_classifier(spark):
     assert [(r.host, r.path, r.rule, r.verdict) for r in rows] == list(expected.values())
     assert "Python" not in judged._jdf.queryExecution().toString()
     assert U.judge_urls(pages.limit(0), RULES, U.labelled_urls(spark)).count() == 0
+
+
+def test_recall_on_words_and_hosts_left_out_of_training(spark):
+    """Every fifth word of site names is unknown to the classifier, with all hosts that hold it.
+
+    Judged are those addresses whose path or second word still says what the site is about.
+    """
+    words = [w for subjects in (U.UNWANTED, U.ORDINARY) for names, _ in subjects for w in names.split()]
+    topics = [t for subjects in (U.UNWANTED, U.ORDINARY) for _, paths in subjects for t in paths.split()]
+    known = [w for i, w in enumerate(words) if i % 5]
+    labelled = U.labelled_urls(spark)
+    left_out = U.host_of(labelled.url).rlike("|".join(words[::5]))
+    pages = labelled.where(left_out & labelled.url.rlike("|".join(known + topics))).withColumn("page_id", F.monotonically_increasing_id())
+    judged = U.judge_urls(pages, [], labelled.where(~left_out))
+    rows = judged.join(pages.select("page_id", "blocked"), "page_id").collect()
+    blocked = {label: [r.verdict == "block" for r in rows if r.blocked == label] for label in (0, 1)}
+    assert len(blocked[1]) > 300 and sum(blocked[1]) >= 0.9 * len(blocked[1])
+    assert len(blocked[0]) > 300 and sum(blocked[0]) <= 0.05 * len(blocked[0])
