@@ -138,8 +138,8 @@ def most_similar(found: DataFrame, known: list[tuple[str, str]], similarity: flo
     come from the passages of all files, so a word that all have counts little.
     """
     spark = found.sparkSession
-    counted = (found.select("path", "number", F.explode(tokens(F.col("passage"))).alias("word"))
-               .groupBy("path", "number", "word").agg(F.count("*").alias("tf")))
+    counted = written(found.select("path", "number", F.explode(tokens(F.col("passage"))).alias("word"))
+                      .groupBy("path", "number", "word").agg(F.count("*").alias("tf")), "licence-words")
     wanted = [Counter(re.findall(TOKEN, text.lower())) for _, text in known]
     words = sorted(set().union(*wanted))
     total = found.count()
@@ -151,9 +151,16 @@ def most_similar(found: DataFrame, known: list[tuple[str, str]], similarity: flo
     sizes = [math.sqrt(sum((n * weight[w]) ** 2 for w, n in held.items())) for held in wanted]
     units = spark.createDataFrame([(w, [held[w] * weight[w] / size for held, size in zip(wanted, sizes)])
                                    for w in words], "word string, unit array<double>")
+    weights = spread.join(F.broadcast(units), "word", "left")
+    # Words of one passage in a thousand or more number a thousand times those of a mean passage at most. They and the
+    # known texts' words are sent to all tasks, so that no frequent word's rows meet in one; the others are shuffled.
+    common = F.col("unit").isNotNull() | (F.col("df") * 1000 >= total)
+    placed = counted.join(F.broadcast(weights.where(common)), "word", "left")
+    weighted = placed.where("df IS NOT NULL").unionByName(
+        placed.where("df IS NULL").drop("df", "unit").join(weights.where(~common), "word"))
     w = F.col("tf") * (F.log((total + 1) / (F.col("df") + 1)) + 1)
     shares = [F.sum(w * F.coalesce(F.col("unit")[i], F.lit(0.0))).alias(f"s{i}") for i in range(len(known))]
-    scored = (counted.join(spread.join(F.broadcast(units), "word", "left"), "word").groupBy("path", "number")
+    scored = (weighted.groupBy("path", "number")
               .agg(F.sqrt(F.sum(w * w)).alias("size"), *shares))
     best = F.array_max(F.array(*[F.struct((F.col(f"s{i}") / F.col("size")).alias("similarity"), F.lit(licence).alias("licence"))
                                  for i, (licence, _) in enumerate(known)]))
