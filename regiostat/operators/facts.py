@@ -104,7 +104,11 @@ def storage_rounding(latest: DataFrame) -> DataFrame:
 
 def measure_revisions(measure_rows: DataFrame, fetch_runs: DataFrame) -> DataFrame:
     """Per place, measure and year: how many runs delivered it, how often it changed, first and last value."""
-    rows = clean_measure_tagged(measure_rows, fetch_runs, copies=True)
+    return revisions_of(clean_measure_tagged(measure_rows, fetch_runs, copies=True))
+
+
+def revisions_of(rows: DataFrame) -> DataFrame:
+    """The same from cleaned rows with the tags of their runs; copies of a row change nothing."""
     year = F.when(F.col("dataset") == "population", F.col("population_year")).otherwise(F.col("gdp_year"))
     per_run = (rows.withColumn("year", year)
                .groupBy("run_id", "state_id", "dataset", "year", "started_at")

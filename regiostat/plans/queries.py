@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from regiostat import schemas
 from regiostat.functions.stamps import file_stamp, iso_text
 from regiostat.operators import (cleaning, clustering, dimensions, facts, indicators, intake_profiles, plausibility,
-                                 profiling, reconcile, reports, run_faults, warehouse)
+                                 profiling, reconcile, reports, run_faults, trends, warehouse)
 from regiostat.plans import file_job, years_job
 from regiostat.plans.arrivals_job import ArrivalsLoad, fact_history as history_of_facts
 from regiostat.plans.model import FileModel
@@ -134,6 +134,15 @@ def measure_revisions(spark: SparkSession, base_dir: str) -> DataFrame:
     return facts.measure_revisions(i.measure_rows, i.fetch_runs)
 
 
+def regional_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How regions develop over the years; suspect figures are left out and gaps filled in."""
+    i, m = _inputs(spark, base_dir), FileModel(spark, base_dir)
+    measures = written(cleaning.clean_measure_tagged(i.measure_rows, i.fetch_runs), "measures")
+    sound = measures.join(plausibility.suspect_figures(measures).select("row_id"), "row_id", "left_anti")
+    figures = written(facts.revisions_of(sound).withColumnRenamed("last_value", "value"), "reported-figures")
+    return trends.regional_trend(figures, m.current_places, m.current_regions)
+
+
 def yearly_development(spark: SparkSession, base_dir: str) -> DataFrame:
     """How every place developed from one year to the next."""
     return facts.yearly_development(FileModel(spark, base_dir).ranked)
