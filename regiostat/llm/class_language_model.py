@@ -176,9 +176,12 @@ def word_classes(blocks: DataFrame) -> DataFrame:
                 before = np.where(at > 0, near[at - 1], 0)
                 after = near[np.minimum(at + 1, len(near) - 1)]
                 # Words outside the core: the gain of each class, summed over the word's places in this block.
-                gain = np.stack([np.bincount(codes[at], follows[before, k] + precedes[after, k], len(words))
-                                 for k in range(CLASSES)], axis=1)
-                chosen = np.where(fixed > 0, fixed, gain.argmax(1) + 1)
+                best, most = np.zeros(len(words), np.int64), np.full(len(words), -np.inf)
+                for k in range(CLASSES):
+                    gain = np.bincount(codes[at], follows[before, k] + precedes[after, k], len(words))
+                    best[gain > most] = k + 1
+                    np.maximum(most, gain, out=most)
+                chosen = np.where(fixed > 0, fixed, best)
                 chosen[0] = END_CLASS
                 held = np.flatnonzero(counts)
                 yield pa.record_batch({"word": batch["words"][row].values.take(pa.array(held)),
@@ -207,15 +210,18 @@ def coded_texts(blocks: DataFrame, vocabulary: DataFrame, class_sizes: dict[int,
             codes = np.frombuffer(texts["codes"][row].as_py(), np.int32)
             n, state = np.zeros(codes.max() + 1, np.int64), np.full(codes.max() + 1, UNKNOWN, np.uint8)
             n[number], state[number] = found["n"].to_numpy(), found["class"].to_numpy()
-            emission = np.where(n > 0, np.log10(np.maximum(n, 1) / sizes[state]), 0)[codes]
-            base, known = np.log10(n + 1)[codes], (n > 0)[codes]
             states = np.where(n == 1, state + ONCE, state).astype(np.uint8)[codes]
             lengths = np.array(texts["sizes"][row].as_py())
             starts = np.cumsum(lengths) - lengths
+
+            def sums(of_word: np.ndarray) -> pa.Array:
+                return pa.array(np.add.reduceat(of_word[codes], starts))
+
             out.append(pa.table({
                 "doc_id": texts["doc_ids"][row].values, "held_out": pa.array(~np.array(texts["training"][row].as_py(), bool)),
-                "n_tokens": pa.array(lengths), "n_known": pa.array(np.add.reduceat(known.astype(np.int64), starts)),
-                "base": pa.array(np.add.reduceat(base, starts)), "emission": pa.array(np.add.reduceat(emission, starts)),
+                "n_tokens": pa.array(lengths), "n_known": sums((n > 0).astype(np.int64)),
+                "base": sums(np.log10(n + 1)),
+                "emission": sums(np.where(n > 0, np.log10(np.maximum(n, 1) / sizes[state]), 0)),
                 "states": pa.array([states[a:a + b].tobytes() for a, b in zip(starts, lengths)], pa.binary())}))
         return pa.concat_tables(out)
 
@@ -275,7 +281,7 @@ def score_texts(docs: DataFrame) -> DataFrame:
     are learnt from and scored each. Without training documents every word is
     new. An empty table gives no rows; further columns are not read.
     """
-    blocks = written(text_blocks(docs), "text-blocks")
+    blocks = written(text_blocks(docs), "text-blocks", large_rows=True)
     vocabulary = written(word_classes(blocks), "word-classes")
     by_class = vocabulary.groupBy("class").agg(F.sum("n").alias("n"), F.count("*").alias("words")).collect()
     total, distinct = sum(r.n for r in by_class), sum(r.words for r in by_class)

@@ -90,15 +90,22 @@ def map_texts(df: DataFrame, make: Callable[[], Callable[[pa.RecordBatch], pa.Re
     return df.mapInArrow(run, schema)
 
 
-def written(df: DataFrame, name: str) -> DataFrame:
+# Parquet looks at the size of a row group only after a hundred rows; with rows of megabytes a task would
+# hold its whole output in memory, and each reader a whole file.
+LARGE_ROWS = {"parquet.block.size": str(16 << 20), "parquet.block.size.row.check.min": "1",
+              "parquet.block.size.row.check.max": "1", "parquet.page.size.row.check.min": "1"}
+
+
+def written(df: DataFrame, name: str, large_rows: bool = False) -> DataFrame:
     """Write ``df`` to the shared checkpoint folder and read it back.
 
     This cuts the plan, so later steps neither recompute it nor depend on the
-    executors that made it.
+    executors that made it. Set ``large_rows`` for rows of megabytes: they are
+    then written and read a few at a time.
     """
     spark = df.sparkSession
     path = scratch_path(spark, name)
-    df.write.option("compression", "zstd").parquet(path)
+    df.write.options(**LARGE_ROWS if large_rows else {}).option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 

@@ -4,6 +4,8 @@ import math
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from regiostat.llm import class_language_model as M
 from tests.llm.conftest import prose
@@ -56,3 +58,12 @@ def test_probabilities_sum_to_one(table):
 
 def test_empty_table(table):
     assert M.score_texts(table([])).count() == 0
+
+
+def test_blocks_are_written_one_at_a_time(spark):
+    """Each block of over sixteen megabytes is a row group of its own, so no task holds two of them."""
+    words = F.transform(F.sequence(F.lit(1), F.lit(300_000)),
+                        lambda i: F.sha2((F.col("id") * 1_000_000 + i).cast("string"), 256))
+    blocks = spark.range(3, numPartitions=1).select(F.encode(F.array_join(words, ""), "UTF-8").alias("codes"))
+    files = M.written(blocks, "blocks", large_rows=True).inputFiles()
+    assert [pq.ParquetFile(f.removeprefix("file://")).metadata.num_row_groups for f in files] == [3]
