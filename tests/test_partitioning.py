@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from regiostat.operators import clustering, facts, indicators
 from regiostat.sources.tables import Inputs
+from tests import fixtures as fx
 
 
 def _same(a, b) -> bool:
@@ -29,3 +30,9 @@ def test_profiles_ignore_partitioning(spark, small_dir):
     a = clustering.cluster_places(one).select("state_id", "population_year", "cluster")
     b = clustering.cluster_places(many).select("state_id", "population_year", "cluster")
     assert _same(a, b)
+
+
+def test_one_large_run_is_shared_between_tasks(spark):
+    rows = fx.measure_rows(spark, [(i, 1, "population", i, str(i), "Place", "5") for i in range(1, 401)])
+    parts = facts.place_values(rows).groupBy(F.spark_partition_id()).count().collect()
+    assert len(parts) > 1 and max(r["count"] for r in parts) < 400
