@@ -3,7 +3,8 @@
 The records of each run are cleaned with the same rules as the landed feeds
 (records ordered by page, then position in the body); facts pair every
 population record with every GDP record of a place within the run, and are
-ranked and clustered per run.
+ranked and clustered per run. Records and facts are written once to the shared
+checkpoint folder, so that no later step reads the responses again.
 """
 
 from __future__ import annotations
@@ -15,6 +16,7 @@ from regiostat.operators import cleaning, clustering, facts
 from regiostat.operators.ranking import dense_rank_desc
 from regiostat.schemas import VINTAGE
 from regiostat.sinks.files import write_csv
+from regiostat.sinks.scratch import written
 from regiostat.sources import payloads
 from regiostat.sources.tables import Inputs
 
@@ -34,7 +36,8 @@ def transform_records(records: DataFrame, api_payloads: DataFrame, fetch_runs: D
     gdp_pid, gdp_idx = payloads.split_record_id(F.col("gdp_row_id"))
     pairs = pairs.select("*", pop_pid.alias("pop_payload_id"), pop_idx.alias("pop_idx"),
                          gdp_pid.alias("gdp_payload_id"), gdp_idx.alias("gdp_idx"))
-    ranked = dense_rank_desc(pairs, ["run_id"], "gdp_per_capita", "gdp_per_capita_rank")
+    ranked = written(dense_rank_desc(written(pairs, "fact-pairs"), ["run_id"], "gdp_per_capita", "gdp_per_capita_rank"),
+                     "ranked-pairs")
     clustered = clustering.assign_profiles(
         ranked.withColumn("_pair", F.xxhash64("pop_row_id", "gdp_row_id")), ["run_id"], "_pair")
     return {"regions": regions, "places": places, "facts": clustered.select(*FACT_COLUMNS)}
@@ -44,8 +47,9 @@ def transform_archived_runs(spark: SparkSession, base_dir: str, out_dir: str) ->
     """Transform every archived run and write its processed regions, places and facts."""
     inputs = Inputs(spark, base_dir)
     api = inputs.api_payloads
-    records = payloads.payload_records(payloads.json_records(api))
+    records = written(payloads.payload_records(payloads.json_records(api)), "records")
     out = transform_records(records, api, inputs.fetch_runs)
+    out["facts"] = written(out["facts"], "facts")
     for name, df in out.items():
         write_csv(df, f"{out_dir}/{name}")
     return out["facts"]
