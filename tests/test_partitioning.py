@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from regiostat.operators import clustering, facts, indicators
+from regiostat.operators import cleaning, clustering, facts, indicators
 from regiostat.sources.tables import Inputs
 from tests import fixtures as fx
 
@@ -36,3 +36,13 @@ def test_one_large_run_is_shared_between_tasks(spark):
     rows = fx.measure_rows(spark, [(i, 1, "population", i, str(i), "Place", "5") for i in range(1, 401)])
     parts = facts.place_values(rows).groupBy(F.spark_partition_id()).count().collect()
     assert len(parts) > 1 and max(r["count"] for r in parts) < 400
+
+
+def test_dealing_by_run_and_place_changes_no_figure(spark, small_dir):
+    inputs = Inputs(spark, small_dir)
+    rows, runs = inputs.measure_rows, inputs.fetch_runs
+    cleaned = cleaning.clean_measure_tagged(rows, runs)
+    names = facts.RUN_MEASURES.names
+    dealt, direct = (sorted(map(str, df.select(*names).collect()))
+                     for df in (facts.run_figures(rows, runs), facts.run_place_measures(cleaned)))
+    assert dealt == direct
