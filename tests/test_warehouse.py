@@ -96,6 +96,15 @@ def test_a_stopped_load_resumes_with_the_next_table(spark, small_dir, tmp_path):
     assert again.store.read("failed_runs").columns == ["run_id", "source", "record_id", "empty_measures"]
 
 
+def test_a_resumed_load_writes_what_was_planned(spark, small_dir, tmp_path, monkeypatch):
+    with pytest.raises(LoadStopped):
+        WarehouseLoad(spark, small_dir, f"{tmp_path}/parts", T1).run(stop_after="places")
+    planned = []
+    monkeypatch.setattr(WarehouseLoad, "plan", lambda load: planned.append(load))
+    resumed = WarehouseLoad(spark, small_dir, f"{tmp_path}/parts", T1).run()
+    assert not planned and resumed.where(F.col("loaded_at") == F.lit(T1)).count() > 0
+
+
 def test_preview_names_the_fate_of_every_fact(spark):
     from decimal import Decimal as D
     stored = spark.createDataFrame(
