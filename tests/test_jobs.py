@@ -11,6 +11,7 @@ import pytest
 from regiostat import schemas
 from regiostat.operators.reconcile import reconcile_outputs
 from regiostat.plans import file_job, queries
+from regiostat.plans.model import FileModel
 from regiostat.sinks.files import read_csv
 from tests import fixtures as fx
 
@@ -106,3 +107,11 @@ def test_missing_values_and_free_sql(spark, folder):
         SELECT r.region_name, count(*) AS n FROM latest_facts f JOIN places USING (state_id) JOIN regions r USING (region_id)
         GROUP BY r.region_name""").collect()
     assert Counter({r.region_name: r.n for r in found}) == Counter(n for n, _ in SHOWN.values() if n)
+
+
+def test_outputs_made_from_kept_tables_do_not_clean_the_feeds_again(spark, small_dir):
+    model = FileModel(spark, small_dir)
+    model.keep_labelled()
+    for table in (model.current_regions, model.current_places, model.ranked, model.indicators):
+        read = table.inputFiles()
+        assert read and not [f for f in read for feed in ("measure_rows", "place_feed", "region_feed") if feed in f]
