@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from regiostat.operators import cleaning, clustering, facts, indicators
+from regiostat.operators import cleaning, clustering, dimensions, facts, indicators
 from regiostat.sources.tables import Inputs
 from tests import fixtures as fx
 
@@ -38,6 +38,20 @@ def test_one_large_run_is_shared_between_tasks(spark):
     assert len(parts) > 1 and max(r["count"] for r in parts) < 400
 
 
+def test_one_large_place_list_is_shared_between_tasks(spark):
+    runs = fx.fetch_runs(spark, [(1, "ok", 0, 2024, 2023)])
+    feed = fx.place_feed(spark, [(i, 1, i, str(i), "PL", "Place", None) for i in range(1, 401)])
+    setting = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "false")
+    try:
+        listed = dimensions.in_run_order(cleaning.clean_places(feed, runs), runs, ["state_id"])
+        parts = listed.groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert sum(r["count"] for r in parts) == 400 and max(r["count"] for r in parts) < 400
+
+
 def test_dealing_by_run_and_place_changes_no_figure(spark, small_dir):
     inputs = Inputs(spark, small_dir)
     rows, runs = inputs.measure_rows, inputs.fetch_runs
